@@ -1,0 +1,67 @@
+"""A table kept current by replacing all rows of changed keys, one micro-batch at a time.
+
+Without a transactional table format, each micro-batch appends a folder
+holding the new rows of the keys it changed and the list of those keys, and
+then writes a commit marker naming that folder.  A batch replayed after a
+restart finds its marker and is skipped; a batch that died before its marker
+left a folder no marker names, which readers ignore.  Nothing is ever
+deleted or overwritten.
+
+Reading takes, for every key, the rows of the latest committed batch that
+changed it (one grouped pass over the key lists and a join).
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType):
+        self.spark, self.path, self.key, self.schema = spark, path.rstrip("/"), list(key), schema
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _markers(self, pattern: str) -> list[str]:
+        found = self._fs.globStatus(self._Path(f"{self.path}/_commits/{pattern}"))
+        return [st.getPath().getName() for st in (found or [])]
+
+    def is_committed(self, batch_id: int) -> bool:
+        return bool(self._markers(f"{batch_id:012d}-*"))
+
+    def commit(self, batch_id: int, rows: DataFrame, keys: DataFrame) -> None:
+        """Replace the rows of every key in `keys` by its rows in `rows`, once per batch id.
+
+        The commit marker is an empty file named after the batch and the attempt
+        folder; creating it is the single atomic step that publishes the batch.
+        """
+        if self.is_committed(batch_id):
+            return
+        attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/batches/{attempt}"
+        rows.select(*self.schema.fieldNames()).write.parquet(f"{folder}/rows")
+        keys.select(*self.key).distinct().write.parquet(f"{folder}/keys")
+        self._fs.create(self._Path(f"{self.path}/_commits/{attempt}"), False).close()
+
+    def _committed_attempts(self) -> list[tuple[int, str]]:
+        names = sorted(self._markers("*-*"))
+        return [(int(n.split("-")[0]), f"{self.path}/batches/{n}") for n in names]
+
+    def read(self) -> DataFrame:
+        """The current table: for each key, its rows from the latest batch that changed it."""
+        attempts = self._committed_attempts()
+        if not attempts:
+            return self.spark.createDataFrame([], self.schema)
+        keys = self.spark.read.parquet(*[f"{a}/keys" for _, a in attempts]).withColumn(
+            "_batch", F.regexp_extract(F.col("_metadata.file_path"), r"/batches/(\d+)-", 1).cast("long"))
+        rows = self.spark.read.schema(self.schema).parquet(*[f"{a}/rows" for _, a in attempts])
+        rows = rows.withColumn(
+            "_batch", F.regexp_extract(F.col("_metadata.file_path"), r"/batches/(\d+)-", 1).cast("long"))
+        latest = keys.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
+        return rows.join(latest, [*self.key, "_batch"]).select(*self.schema.fieldNames())
