@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 
 
 def with_record_id(df: DataFrame, order_by: Sequence[Column], lead_key: str,
-                   name: str = "record_id", max_buckets: int = 65536) -> DataFrame:
+                   name: str = "record_id", max_buckets: int = 65536,
+                   min_width: int = 4096) -> DataFrame:
     """Add ids 1..N following `order_by`, whose first key must be the integral `lead_key`.
 
     Rows tied on every sort key still get distinct consecutive ids.
     """
     stats = df.agg(F.min(lead_key).alias("_lo"), F.max(lead_key).alias("_hi"))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(max_buckets)))
+    # Ranges span at least `min_width` key values, and there are at most `max_buckets`.
+    width = F.greatest(F.lit(min_width),
+                       F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(max_buckets)))
     bucketed = df.crossJoin(F.broadcast(stats)).withColumn(
         "_b", F.when(F.col(lead_key).isNull(), F.lit(-1))
                .otherwise(F.floor((F.col(lead_key) - F.col("_lo")) / width)).cast("long")

@@ -1,26 +1,24 @@
 """Live account balances maintained from the transaction stream.
 
-Per customer the stream keeps, in Spark's checkpointed state store, the net
-amount and row count of every calendar day seen so far (`applyInPandasWithState`
-keyed by customer).  State per customer is bounded by the number of distinct
-days, however many transactions arrive, and late rows with earlier dates
-simply update their day.  After each micro-batch the changed customers'
-summaries (balance, count, last date, peak end-of-day balance) replace their
-rows in a keyed table, so a restart resumes from the checkpoint without loss
-or duplicates.
+A native streaming aggregation keeps, in Spark's checkpointed state store,
+the net amount and row count of every (customer, day) seen so far; partial
+aggregation before its shuffle means a very active account costs one state
+row per day.  In update mode each micro-batch emits the current totals of the
+days it changed.  `foreachBatch` then replaces those day rows in a keyed day
+table and recomputes the changed customers' summaries (balance, count, last
+date, peak end-of-day balance) with the same window code as the batch
+reports, replacing their rows in the balance table.  Late rows with earlier
+dates just update their day.  Both tables commit once per batch id, so a
+restart resumes from the checkpoint without loss or duplicates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from bizlens.operators.timeseries import signed_amount
+from bizlens.operators.timeseries import signed_amount, with_running_balance
 from bizlens.session import new_run_dir
 from bizlens.sources.tables import table_path
 from bizlens.streaming.keyed_table import KeyedTable
@@ -30,52 +28,45 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("customer_id", T.LongType()), T.StructField("balance", T.LongType()),
     T.StructField("txn_count", T.LongType()), T.StructField("last_txn_date", T.DateType()),
     T.StructField("peak_balance", T.LongType())])
-STATE_SCHEMA = T.StructType([
-    T.StructField("days", T.ArrayType(T.IntegerType())),
-    T.StructField("amounts", T.ArrayType(T.LongType())),
-    T.StructField("counts", T.ArrayType(T.LongType()))])
-_EPOCH = pd.Timestamp("1970-01-01")
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold the new rows of one customer into its per-day totals and emit its summary."""
-    new = pd.concat(list(batches), ignore_index=True)
-    per_day = new.groupby("day", sort=False).agg(amt=("amt", "sum"), n=("amt", "size"))
-    if state.exists:
-        days, amounts, counts = state.get
-        old = pd.DataFrame({"amt": list(amounts), "n": list(counts)}, index=list(days))
-        per_day = old.add(per_day, fill_value=0)
-    per_day = per_day.sort_index()
-    state.update((per_day.index.astype(int).tolist(), per_day["amt"].astype("int64").tolist(),
-                  per_day["n"].astype("int64").tolist()))
-    running = per_day["amt"].cumsum()
-    yield pd.DataFrame({
-        "customer_id": [key[0]], "balance": [int(per_day["amt"].sum())],
-        "txn_count": [int(per_day["n"].sum())],
-        "last_txn_date": [(_EPOCH + pd.Timedelta(days=int(per_day.index.max()))).date()],
-        "peak_balance": [int(running.max())]})
-
-
-def live_balance_updates(txns: DataFrame) -> DataFrame:
-    """Streaming frame of customer summaries, one row per customer changed in a batch."""
-    rows = txns.select("customer_id", F.unix_date("txn_date").alias("day"),
-                       signed_amount(F.col("txn_type"), F.col("txn_amount")).alias("amt"))
-    return rows.groupBy("customer_id").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+DAY_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.LongType()), T.StructField("txn_date", T.DateType()),
+    T.StructField("amt", T.LongType()), T.StructField("n", T.LongType())])
+
+
+def day_totals(txns: DataFrame) -> DataFrame:
+    """Streaming per-(customer, day) net amount and row count (state-store aggregate)."""
+    amt = signed_amount(F.col("txn_type"), F.col("txn_amount"))
+    return txns.groupBy("customer_id", "txn_date").agg(
+        F.sum(amt).cast("long").alias("amt"), F.count(F.lit(1)).cast("long").alias("n"))
+
+
+def summarize(days: DataFrame) -> DataFrame:
+    """Customer summaries from complete per-day totals."""
+    running = with_running_balance(days, "customer_id", "txn_date")
+    return running.groupBy("customer_id").agg(
+        F.sum("amt").cast("long").alias("balance"), F.sum("n").cast("long").alias("txn_count"),
+        F.max("txn_date").alias("last_txn_date"), F.max("balance").cast("long").alias("peak_balance"))
 
 
 def start(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
           max_files_per_trigger: int | None = None):
     """Start (or resume) the job; it stops once the files now present are processed."""
-    table = KeyedTable(spark, table_dir, ["customer_id"], OUTPUT_SCHEMA)
-    updates = live_balance_updates(
-        table_stream(spark, source, "customer_transactions", max_files_per_trigger))
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch_id, batch, batch.select("customer_id"))
-
-    return (updates.writeStream.outputMode("update").foreachBatch(commit)
-                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    days = KeyedTable(spark, f"{table_dir}/_days", ["customer_id", "txn_date"], DAY_SCHEMA)
+    balances = KeyedTable(spark, table_dir, ["customer_id"], OUTPUT_SCHEMA)
+    totals = day_totals(table_stream(spark, source, "customer_transactions",
+                                     max_files_per_trigger))
+
+    def commit(changed_days: DataFrame, batch_id: int) -> None:
+        if balances.is_committed(batch_id):
+            return
+        if not days.is_committed(batch_id):
+            days.commit(batch_id, changed_days, changed_days)
+        changed = changed_days.select("customer_id").distinct()
+        history = days.read().join(changed, "customer_id", "left_semi")
+        balances.commit(batch_id, summarize(history), changed)
+
+    return (totals.writeStream.outputMode("update").foreachBatch(commit)
+                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_balances(spark: SparkSession, table_dir: str) -> DataFrame:
