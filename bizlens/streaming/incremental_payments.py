@@ -28,19 +28,31 @@ KEY = ["customer_id"]
 
 
 def start(spark: SparkSession, source: str, ledger_dir: str, history_dir: str, checkpoint: str,
-          max_files_per_trigger: int | None = None):
-    """Start (or resume) the job; it stops once the files now present are processed."""
-    history = KeyedTable(spark, history_dir, KEY, SCHEMAS["subscriptions"])
-    ledger = KeyedTable(spark, ledger_dir, KEY, LEDGER_SCHEMA)
+          max_files_per_trigger: int | None = None, compact_every: int = 16):
+    """Start (or resume) the job; it stops once the files now present are processed.
+
+    Both tables write a snapshot every `compact_every` batches.
+    """
+    history = KeyedTable(spark, history_dir, KEY, SCHEMAS["subscriptions"],
+                         compact_every=compact_every)
+    ledger = KeyedTable(spark, ledger_dir, KEY, LEDGER_SCHEMA, compact_every=compact_every)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*KEY).distinct()
-        if not history.is_committed(batch_id):
-            before = history.read().join(changed, KEY, "left_semi")
-            history.commit(batch_id, before.unionByName(batch), changed)
-        if not ledger.is_committed(batch_id):
-            rows = history.read().join(changed, KEY, "left_semi")
+        if ledger.is_committed(batch_id):
+            return
+        # The batch and its key list feed several writes; keep them instead of
+        # re-reading the source for each.
+        batch = batch.persist()
+        changed = batch.select(*KEY).distinct().persist()
+        try:
+            if not history.is_committed(batch_id):
+                before = history.read(changed)
+                history.commit(batch_id, before.unionByName(batch), changed)
+            rows = history.read(changed)
             ledger.commit(batch_id, payments(rows).select(*PAYMENT_COLUMNS), changed)
+        finally:
+            changed.unpersist()
+            batch.unpersist()
 
     changes = table_stream(spark, source, "subscriptions", max_files_per_trigger)
     return (changes.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)

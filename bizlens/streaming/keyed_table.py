@@ -7,8 +7,18 @@ restart finds its marker and is skipped; a batch that died before its marker
 left a folder no marker names, which readers ignore.  Nothing is ever
 deleted or overwritten.
 
-Reading takes, for every key, the rows of the latest committed batch that
-changed it (one grouped pass over the key lists and a join).
+Two things keep reads from growing with the number of batches and with the
+table:
+
+* Every folder is split into hash buckets of the key (`key_bucket=N`
+  subfolders).  A reader that needs only some keys lists the buckets those
+  keys fall in and reads just those files.
+* Every `compact_every` batches the current table is written once more as a
+  snapshot (also bucketed) with its own marker.  Reads start from the latest
+  snapshot and look only at batches committed after it.
+
+The current table is: for each key changed after the snapshot, the rows of
+the latest batch that changed it; for every other key, its snapshot rows.
 """
 
 from __future__ import annotations
@@ -20,20 +30,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BUCKET = "key_bucket"
+_BATCH_RE = r"/(?:batches|snapshots)/(\d+)-"
+
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType,
+                 bucket_by: Sequence[str] | None = None, buckets: int = 64,
+                 compact_every: int = 16):
+        """`bucket_by` (a prefix of the key by default equal to it) decides the bucket,
+        so readers that know only those columns can still prune."""
         self.spark, self.path, self.key, self.schema = spark, path.rstrip("/"), list(key), schema
+        self.bucket_by = list(bucket_by or key)
+        self.buckets, self.compact_every = buckets, compact_every
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _markers(self, pattern: str) -> list[str]:
-        found = self._fs.globStatus(self._Path(f"{self.path}/_commits/{pattern}"))
-        return [st.getPath().getName() for st in (found or [])]
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets))
+
+    def _names(self, pattern: str) -> list[str]:
+        found = self._fs.globStatus(self._Path(f"{self.path}/{pattern}"))
+        return [st.getPath().toString() for st in (found or [])]
+
+    def _markers(self, folder: str, pattern: str) -> dict[int, str]:
+        """Batch id -> the one committed attempt name (the first, should two exist)."""
+        out: dict[int, str] = {}
+        for full in sorted(self._names(f"{folder}/{pattern}")):
+            name = full.rsplit("/", 1)[1]
+            out.setdefault(int(name.split("-")[0]), name)
+        return out
 
     def is_committed(self, batch_id: int) -> bool:
-        return bool(self._markers(f"{batch_id:012d}-*"))
+        return bool(self._markers("_commits", f"{batch_id:012d}-*"))
+
+    def _write(self, df: DataFrame, folder: str) -> None:
+        # Cluster by bucket first so each bucket folder gets a few files, not one
+        # per upstream task.
+        out = df.withColumn(BUCKET, self._bucket())
+        out.repartition(BUCKET).write.partitionBy(BUCKET).parquet(folder)
 
     def commit(self, batch_id: int, rows: DataFrame, keys: DataFrame) -> None:
         """Replace the rows of every key in `keys` by its rows in `rows`, once per batch id.
@@ -45,23 +81,72 @@ class KeyedTable:
             return
         attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.path}/batches/{attempt}"
-        rows.select(*self.schema.fieldNames()).write.parquet(f"{folder}/rows")
-        keys.select(*self.key).distinct().write.parquet(f"{folder}/keys")
+        self._write(rows.select(*self.schema.fieldNames()), f"{folder}/rows")
+        self._write(keys.select(*self.key).distinct(), f"{folder}/keys")
         self._fs.create(self._Path(f"{self.path}/_commits/{attempt}"), False).close()
+        self._maybe_compact(batch_id)
+
+    def _snapshot(self, upto: int | None = None) -> tuple[int, str | None]:
+        snaps = {b: n for b, n in self._markers("_snapshots", "*-*").items()
+                 if upto is None or b <= upto}
+        if not snaps:
+            return -1, None
+        last = max(snaps)
+        return last, snaps[last]
 
-    def _committed_attempts(self) -> list[tuple[int, str]]:
-        names = sorted(self._markers("*-*"))
-        return [(int(n.split("-")[0]), f"{self.path}/batches/{n}") for n in names]
-
-    def read(self) -> DataFrame:
-        """The current table: for each key, its rows from the latest batch that changed it."""
-        attempts = self._committed_attempts()
-        if not attempts:
-            return self.spark.createDataFrame([], self.schema)
-        keys = self.spark.read.parquet(*[f"{a}/keys" for _, a in attempts]).withColumn(
-            "_batch", F.regexp_extract(F.col("_metadata.file_path"), r"/batches/(\d+)-", 1).cast("long"))
-        rows = self.spark.read.schema(self.schema).parquet(*[f"{a}/rows" for _, a in attempts])
-        rows = rows.withColumn(
-            "_batch", F.regexp_extract(F.col("_metadata.file_path"), r"/batches/(\d+)-", 1).cast("long"))
-        latest = keys.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
-        return rows.join(latest, [*self.key, "_batch"]).select(*self.schema.fieldNames())
+    def _maybe_compact(self, batch_id: int) -> None:
+        since, _ = self._snapshot(batch_id)
+        pending = [b for b in self._markers("_commits", "*-*") if since < b <= batch_id]
+        if len(pending) < self.compact_every:
+            return
+        name = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        self._write(self._current(upto=batch_id), f"{self.path}/snapshots/{name}")
+        self._fs.create(self._Path(f"{self.path}/_snapshots/{name}"), False).close()
+
+    def _leaves(self, pattern: str, names: set[str], buckets: set[int] | None) -> list[str]:
+        """Bucket subfolders matching `pattern` (with `*` for the attempt name)
+        whose attempt is in `names`, only the wanted buckets; one listing call."""
+        if not names:
+            return []
+        out = []
+        for full in self._names(f"{pattern}/{BUCKET}=*"):
+            parts = full.split("/")
+            attempt = parts[-3] if pattern.count("/") == 2 else parts[-2]
+            if attempt in names and (buckets is None or int(parts[-1].split("=", 1)[1]) in buckets):
+                out.append(full)
+        return out
+
+    def _load(self, leaves: list[str], schema: T.StructType) -> DataFrame:
+        if not leaves:
+            return self.spark.createDataFrame([], schema).withColumn("_batch", F.lit(0).cast("long"))
+        df = self.spark.read.schema(schema).parquet(*leaves)
+        return df.withColumn(
+            "_batch", F.regexp_extract(F.col("_metadata.file_path"), _BATCH_RE, 1).cast("long"))
+
+    def _current(self, upto: int | None = None, buckets: set[int] | None = None) -> DataFrame:
+        since, snap = self._snapshot(upto)
+        recent = {n for b, n in self._markers("_commits", "*-*").items()
+                  if b > since and (upto is None or b <= upto)}
+        key_schema = T.StructType([self.schema[c] for c in self.key])
+        changed = self._load(self._leaves("batches/*/keys", recent, buckets), key_schema)
+        latest = changed.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
+        rows = self._load(self._leaves("batches/*/rows", recent, buckets), self.schema)
+        fields = self.schema.fieldNames()
+        fresh = rows.join(latest, [*self.key, "_batch"]).select(*fields)
+        if snap is None:
+            return fresh
+        base = self._load(self._leaves("snapshots/*", {snap}, buckets), self.schema)
+        kept = base.join(latest.select(*self.key), self.key, "left_anti").select(*fields)
+        return kept.unionByName(fresh)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current table, or only the rows of the keys in `keys`.
+
+        `keys` needs the `bucket_by` columns; its distinct buckets (at most
+        `buckets` values) decide which files are read at all.
+        """
+        if keys is None:
+            return self._current()
+        cols = [c for c in self.key if c in keys.columns]
+        wanted = {r[0] for r in keys.select(self._bucket()).distinct().collect()}
+        return self._current(buckets=wanted).join(keys.select(*cols).distinct(), cols, "left_semi")

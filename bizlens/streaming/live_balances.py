@@ -49,21 +49,33 @@ def summarize(days: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-          max_files_per_trigger: int | None = None):
-    """Start (or resume) the job; it stops once the files now present are processed."""
-    days = KeyedTable(spark, f"{table_dir}/_days", ["customer_id", "txn_date"], DAY_SCHEMA)
-    balances = KeyedTable(spark, table_dir, ["customer_id"], OUTPUT_SCHEMA)
+          max_files_per_trigger: int | None = None, compact_every: int = 16):
+    """Start (or resume) the job; it stops once the files now present are processed.
+
+    Both tables write a snapshot every `compact_every` batches.
+    """
+    days = KeyedTable(spark, f"{table_dir}/_days", ["customer_id", "txn_date"], DAY_SCHEMA,
+                      bucket_by=["customer_id"], compact_every=compact_every)
+    balances = KeyedTable(spark, table_dir, ["customer_id"], OUTPUT_SCHEMA,
+                          compact_every=compact_every)
     totals = day_totals(table_stream(spark, source, "customer_transactions",
                                      max_files_per_trigger))
 
     def commit(changed_days: DataFrame, batch_id: int) -> None:
         if balances.is_committed(batch_id):
             return
-        if not days.is_committed(batch_id):
-            days.commit(batch_id, changed_days, changed_days)
-        changed = changed_days.select("customer_id").distinct()
-        history = days.read().join(changed, "customer_id", "left_semi")
-        balances.commit(batch_id, summarize(history), changed)
+        # The batch output of the stateful aggregate feeds several writes; keep it
+        # instead of recomputing it for each.
+        changed_days = changed_days.persist()
+        changed = changed_days.select("customer_id").distinct().persist()
+        try:
+            if not days.is_committed(batch_id):
+                days.commit(batch_id, changed_days, changed_days)
+            history = days.read(changed)
+            balances.commit(batch_id, summarize(history), changed)
+        finally:
+            changed.unpersist()
+            changed_days.unpersist()
 
     return (totals.writeStream.outputMode("update").foreachBatch(commit)
                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

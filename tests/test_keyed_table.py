@@ -1,0 +1,56 @@
+"""The keyed table against a plain replay of its commits, with and without snapshots."""
+
+import tempfile
+
+import pytest
+from pyspark.sql import types as T
+
+from bizlens.streaming.keyed_table import KeyedTable
+
+SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("d", T.IntegerType()),
+                       T.StructField("v", T.StringType())])
+
+# Each batch: the keys it changes and their new rows.  Key 2 loses all its rows
+# in batch 2, key 7 is changed with no rows at all, key 1 repeats a row, and a
+# NULL value rides along.
+BATCHES = [
+    ([1, 2, 3], [(1, 1, "a"), (1, 1, "a"), (2, 1, "b"), (3, 1, None)]),
+    ([1, 4], [(1, 2, "c"), (4, 1, "d"), (4, 2, "e")]),
+    ([2, 7], []),
+    ([3, 5], [(3, 3, "f"), (5, 1, "g")]),
+    ([1], [(1, 9, "h")]),
+]
+
+
+def _replay(upto):
+    table = {}
+    for keys, rows in BATCHES[:upto]:
+        for k in keys:
+            table[k] = [r for r in rows if r[0] == k]
+    return sorted(r for rows in table.values() for r in rows)
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+@pytest.mark.parametrize("compact_every", [1, 2, 100])
+def test_reads_match_replay(spark, compact_every):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), ["k"], SCHEMA,
+                       buckets=4, compact_every=compact_every)
+    for i, (keys, rows) in enumerate(BATCHES):
+        kdf = spark.createDataFrame([(k,) for k in keys], "k bigint")
+        table.commit(i, spark.createDataFrame(rows, SCHEMA), kdf)
+        assert _rows(table.read()) == _replay(i + 1)
+        wanted = [1, 2, 5]
+        only = table.read(spark.createDataFrame([(k,) for k in wanted], "k bigint"))
+        assert _rows(only) == [r for r in _replay(i + 1) if r[0] in wanted]
+
+
+def test_replayed_batch_is_skipped(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), ["k"],
+                       T.StructType([SCHEMA["k"], SCHEMA["v"]]))
+    first = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    table.commit(0, first, first)
+    table.commit(0, spark.createDataFrame([(1, "z")], "k bigint, v string"), first)
+    assert _rows(table.read()) == [(1, "a")]

@@ -48,7 +48,7 @@ def test_live_balances_resume(spark, data_root):
         _arrive(spark, folder, landing, i)
         # Each run stops after the files present; the next run resumes from the checkpoint.
         live_balances.start(spark, landing, f"{work}/table", f"{work}/ck",
-                            max_files_per_trigger=1).awaitTermination()
+                            max_files_per_trigger=1, compact_every=2).awaitTermination()
     compare(live_balances.read_balances(spark, f"{work}/table"), base,
             live_balances.LIVE_BALANCES_SQL)
 
@@ -61,7 +61,8 @@ def test_ledger_resume_and_replay(spark, data_root):
     for i, folder in enumerate(staged):
         _arrive(spark, folder, landing, i)
         incremental_payments.start(spark, landing, f"{work}/ledger", f"{work}/history",
-                                   f"{work}/ck", max_files_per_trigger=1).awaitTermination()
+                                   f"{work}/ck", max_files_per_trigger=1,
+                                   compact_every=2).awaitTermination()
     # A second pass over the same checkpoint finds nothing new and changes nothing.
     incremental_payments.start(spark, landing, f"{work}/ledger", f"{work}/history",
                                f"{work}/ck").awaitTermination()
