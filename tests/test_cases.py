@@ -212,6 +212,29 @@ def test_interval_lengths(spark):
     assert (p["p50"], p["p80"], p["p95"]) == (2.0, 2.6, 2.9)
 
 
+def test_month_end_region_placement(spark):
+    nodes = frame(spark, "customer_nodes", [
+        (1, 3, 1, D("2020-01-01"), D("2020-01-31")),     # ends on the January month end
+        (1, 5, 2, D("2020-02-01"), D("9999-12-31")),     # open
+        (1, 4, 3, D("2020-02-01"), D("2020-03-15")),     # same start: smaller region wins
+        (2, 2, 1, D("2020-01-20"), None),                # NULL end is open
+        (2, 1, 1, D("2020-03-01"), D("2020-03-31")),     # later start wins in March
+        (3, 1, 1, D("2020-02-10"), D("2020-02-20")),     # covers no month end
+    ])
+    placed = rows_of(bank.month_end_regions(nodes), "customer_id", "txn_month", "region_id")
+    assert placed == [
+        (1, D("2020-01-01"), 3), (1, D("2020-02-01"), 4), (1, D("2020-03-01"), 5),
+        (1, D("2020-04-01"), 5),
+        (2, D("2020-01-01"), 2), (2, D("2020-02-01"), 2), (2, D("2020-03-01"), 1),
+        (2, D("2020-04-01"), 2)]
+    txns = frame(spark, "customer_transactions", [
+        (1, D("2020-01-05"), "deposit", 100), (3, D("2020-02-11"), "deposit", 40)])
+    january = bank.region_balances(txns, nodes).filter(F.col("txn_month") == D("2020-01-01"))
+    by_region = rows_of(january, "region_id", "customers", "total_balance")
+    # Customer 3 has no assignment on 31 January, so it counts in the NULL region.
+    assert by_region == [(None, 1, 0), (3, 1, 100)]
+
+
 def _txn(cust, day, kind, amount):
     return (cust, D(day), kind, amount)
 
