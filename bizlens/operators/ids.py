@@ -1,10 +1,14 @@
-"""Consecutive record ids in a global sort order, without a single-task window.
+"""Consecutive record ids in a global sort order, without a single-task sort.
 
-A plain `row_number()` over the whole table sorts every row in one task.
-Here rows are cut into contiguous ranges of the leading sort key (at most
-`max_buckets` ranges, so the offsets table has a proven size bound and is
-broadcast), each range is counted, the counts are prefix-summed into
-offsets, and rows are numbered within their range in parallel.
+A plain `row_number()` over the whole table sorts every row in one task, and
+numbering within ranges of a leading key still puts every row of a hot key
+in one task.  Here each row first gets a unique tie-breaker, so the full
+sort key (order columns, then tie-breaker) is distinct on every row and
+Spark's range partitioning can split any key, however many rows it holds,
+over several tasks.  Each range is sorted locally and written once to the
+shared checkpoint folder; its rows are counted, the counts are prefix-summed
+into offsets (one row per range, a proven bound, so it is broadcast), and
+every row's id is its range's offset plus its position in the range.
 """
 
 from __future__ import annotations
@@ -15,26 +19,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_record_id(df: DataFrame, order_by: Sequence[Column], lead_key: str,
-                   name: str = "record_id", max_buckets: int = 65536,
-                   min_width: int = 4096) -> DataFrame:
-    """Add ids 1..N following `order_by`, whose first key must be the integral `lead_key`.
+def with_record_id(df: DataFrame, order_by: Sequence[Column], name: str = "record_id",
+                   partitions: int | None = None) -> DataFrame:
+    """Add ids 1..N following `order_by`; rows tied on every key still get distinct ids.
 
-    Rows tied on every sort key still get distinct consecutive ids.
+    `partitions` (default: the session's shuffle partitions) is the number of
+    sorted ranges.  Ties are numbered in an arbitrary but fixed order.
     """
-    stats = df.agg(F.min(lead_key).alias("_lo"), F.max(lead_key).alias("_hi"))
-    # Ranges span at least `min_width` key values, and there are at most `max_buckets`.
-    width = F.greatest(F.lit(min_width),
-                       F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(max_buckets)))
-    bucketed = df.crossJoin(F.broadcast(stats)).withColumn(
-        "_b", F.when(F.col(lead_key).isNull(), F.lit(-1))
-               .otherwise(F.floor((F.col(lead_key) - F.col("_lo")) / width)).cast("long")
-    ).drop("_lo", "_hi")
-    counts = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(
-        "_b", (F.sum("_cnt").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
-               - F.col("_cnt")).alias("_off"))
-    within = F.row_number().over(Window.partitionBy("_b").orderBy(*order_by))
-    return (bucketed.join(F.broadcast(offsets), "_b")
-                    .withColumn(name, (F.col("_off") + within).cast("long"))
-                    .drop("_b", "_off"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tie = F.col("_tie")
+    ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
+                .repartitionByRange(n, *order_by, tie)
+                .sortWithinPartitions(*order_by, tie)
+                # Ids of one partition grow by one per row in the order rows leave the sort.
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_pos", F.monotonically_increasing_id())
+                .drop("_tie"))
+    # Materialize the sorted ranges once in the shared checkpoint folder: the
+    # counts and the ids below both read these files, and a lost executor
+    # re-reads them instead of re-sorting.
+    ranged = ranged.checkpoint()
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"),
+                                         F.min("_pos").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", "_first",
+                            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    return (ranged.join(F.broadcast(offsets), "_part")
+                  .withColumn(name, (F.col("_off") + F.col("_pos") - F.col("_first") + 1)
+                              .cast("long"))
+                  .drop("_part", "_pos", "_first", "_off"))
