@@ -148,5 +148,7 @@ class KeyedTable:
         if keys is None:
             return self._current()
         cols = [c for c in self.key if c in keys.columns]
+        if not self._markers("_commits", "*-*"):
+            return self.spark.createDataFrame([], self.schema)
         wanted = {r[0] for r in keys.select(self._bucket()).distinct().collect()}
         return self._current(buckets=wanted).join(keys.select(*cols).distinct(), cols, "left_semi")
