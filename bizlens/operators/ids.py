@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.session import ensure_work_dir
+
 
 def with_record_id(df: DataFrame, order_by: Sequence[Column], name: str = "record_id",
                    partitions: int | None = None) -> DataFrame:
@@ -39,6 +41,7 @@ def with_record_id(df: DataFrame, order_by: Sequence[Column], name: str = "recor
     # Materialize the sorted ranges once in the shared checkpoint folder: the
     # counts and the ids below both read these files, and a lost executor
     # re-reads them instead of re-sorting.
+    ensure_work_dir(spark)
     ranged = ranged.checkpoint()
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"),
                                          F.min("_pos").alias("_first"))
