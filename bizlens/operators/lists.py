@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from bizlens.functions.text import split_ids
 
 
-def catalog_map(catalog: DataFrame, key: str, value: str, name: str = "_names") -> DataFrame:
+# Largest catalog that may travel as one broadcast map row.
+MAX_CATALOG_ROWS = 10_000
+
+
+def catalog_map(catalog: DataFrame, key: str, value: str, name: str = "_names",
+                max_rows: int = MAX_CATALOG_ROWS) -> DataFrame:
     """A one-row frame holding the catalog as a map key -> value.
 
     Only for fixed catalogs: the map is as large as the catalog, and the single
-    row is broadcast to every task, so lookups need no join or shuffle.
+    row is broadcast to every task, so lookups need no join or shuffle.  The
+    size is checked first (counting at most `max_rows` + 1 rows); a larger
+    table is refused, since it belongs in a join, not in one row.
     """
+    if catalog.limit(max_rows + 1).count() > max_rows:
+        raise ValueError(f"catalog has more than {max_rows} rows; join it instead of mapping it")
     return catalog.agg(F.map_from_entries(F.collect_list(
         F.when(F.col(key).isNotNull(), F.struct(F.col(key), F.col(value))))).alias(name))
 

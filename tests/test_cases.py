@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import monthly_chain
+from bizlens.operators.lists import catalog_map
 from bizlens.plans import bank, delivery, loyalty, mart, subs
 from bizlens.sources.schemas import SCHEMAS
 
@@ -108,6 +109,13 @@ def _line(order, pizza, excl=None, extras=None, hour=12, day="2020-01-01", cust=
     return (order, cust, pizza, excl, extras, dt.datetime.fromisoformat(f"{day} {hour:02d}:00:00"))
 
 
+def test_catalog_map_refuses_a_large_table(spark):
+    toppings = frame(spark, "pizza_toppings", [(1, "Bacon"), (2, "Beef"), (3, "Cheese")])
+    assert catalog_map(toppings, "topping_id", "topping_name", max_rows=3).count() == 1
+    with pytest.raises(ValueError):
+        catalog_map(toppings, "topping_id", "topping_name", max_rows=2)
+
+
 def test_ingredient_lists(spark, pizzas):
     recipes, toppings = pizzas
     lines = delivery.clean_lines(frame(spark, "customer_orders", [
