@@ -1,14 +1,17 @@
 """Live account balances maintained from the transaction stream.
 
-A native streaming aggregation keeps, in Spark's checkpointed state store,
-the net amount and row count of every (customer, day) seen so far; partial
-aggregation before its shuffle means a very active account costs one state
-row per day.  In update mode each micro-batch emits the current totals of the
-days it changed.  `foreachBatch` then replaces those day rows in a keyed day
-table and recomputes the changed customers' summaries (balance, count, last
-date, peak end-of-day balance) with the same window code as the batch
-reports, replacing their rows in the balance table.  Late rows with earlier
-dates just update their day.  Both tables commit once per batch id, so a
+Each micro-batch (foreachBatch) first reduces its own rows to one net amount
+and row count per (customer, day), map-side, so a very active account costs
+one row per day.  Those day totals are added to the stored totals of the
+same days in a keyed day table, and the changed customers' summaries
+(balance, count, last date, peak end-of-day balance) are recomputed from
+their day rows with the same window code as the batch reports, replacing
+their rows in the balance table.  Late rows with earlier dates just update
+their day; nothing is dropped.
+
+The running state is the day table itself, on shared storage with periodic
+snapshots, not a streaming state store: it needs no watermark and never has
+to fit in executor memory.  Both tables commit once per batch id, so a
 restart resumes from the checkpoint without loss or duplicates.
 """
 
@@ -34,7 +37,7 @@ DAY_SCHEMA = T.StructType([
 
 
 def day_totals(txns: DataFrame) -> DataFrame:
-    """Streaming per-(customer, day) net amount and row count (state-store aggregate)."""
+    """Net amount and row count per (customer, day)."""
     amt = signed_amount(F.col("txn_type"), F.col("txn_amount"))
     return txns.groupBy("customer_id", "txn_date").agg(
         F.sum(amt).cast("long").alias("amt"), F.count(F.lit(1)).cast("long").alias("n"))
@@ -58,27 +61,29 @@ def start(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
                       bucket_by=["customer_id"], compact_every=compact_every)
     balances = KeyedTable(spark, table_dir, ["customer_id"], OUTPUT_SCHEMA,
                           compact_every=compact_every)
-    totals = day_totals(table_stream(spark, source, "customer_transactions",
-                                     max_files_per_trigger))
+    txns = table_stream(spark, source, "customer_transactions", max_files_per_trigger)
 
-    def commit(changed_days: DataFrame, batch_id: int) -> None:
+    def commit(batch: DataFrame, batch_id: int) -> None:
         if balances.is_committed(batch_id):
             return
-        # The batch output of the stateful aggregate feeds several writes; keep it
-        # instead of recomputing it for each.
-        changed_days = changed_days.persist()
-        changed = changed_days.select("customer_id").distinct().persist()
+        # The batch's day totals feed several reads and writes; keep them
+        # instead of re-reading the new files for each.
+        fresh = day_totals(batch).persist()
+        changed = fresh.select("customer_id").distinct().persist()
         try:
             if not days.is_committed(batch_id):
-                days.commit(batch_id, changed_days, changed_days)
+                stored = days.read(fresh.select("customer_id", "txn_date"))
+                merged = stored.unionByName(fresh).groupBy("customer_id", "txn_date").agg(
+                    F.sum("amt").cast("long").alias("amt"), F.sum("n").cast("long").alias("n"))
+                days.commit(batch_id, merged, fresh)
             history = days.read(changed)
             balances.commit(batch_id, summarize(history), changed)
         finally:
             changed.unpersist()
-            changed_days.unpersist()
+            fresh.unpersist()
 
-    return (totals.writeStream.outputMode("update").foreachBatch(commit)
-                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return (txns.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start())
 
 
 def read_balances(spark: SparkSession, table_dir: str) -> DataFrame:
