@@ -44,13 +44,19 @@ def start(spark: SparkSession, source: str, ledger_dir: str, history_dir: str, c
         # re-reading the source for each.
         batch = batch.persist()
         changed = batch.select(*KEY).distinct().persist()
+        rows = None
         try:
-            if not history.is_committed(batch_id):
-                before = history.read(changed)
-                history.commit(batch_id, before.unionByName(batch), changed)
-            rows = history.read(changed)
+            if history.is_committed(batch_id):
+                # A replay after the history committed: it already holds this batch.
+                rows = history.read(changed).persist()
+            else:
+                # The changed customers' whole log: read once, used for both tables.
+                rows = history.read(changed).unionByName(batch).persist()
+                history.commit(batch_id, rows, changed)
             ledger.commit(batch_id, payments(rows).select(*PAYMENT_COLUMNS), changed)
         finally:
+            if rows is not None:
+                rows.unpersist()
             changed.unpersist()
             batch.unpersist()
 

@@ -70,15 +70,25 @@ def start(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
         # instead of re-reading the new files for each.
         fresh = day_totals(batch).persist()
         changed = fresh.select("customer_id").distinct().persist()
+        history = None
         try:
-            if not days.is_committed(batch_id):
-                stored = days.read(fresh.select("customer_id", "txn_date"))
-                merged = stored.unionByName(fresh).groupBy("customer_id", "txn_date").agg(
-                    F.sum("amt").cast("long").alias("amt"), F.sum("n").cast("long").alias("n"))
-                days.commit(batch_id, merged, fresh)
-            history = days.read(changed)
+            if days.is_committed(batch_id):
+                # A replay after the day table committed: it already holds this batch.
+                history = days.read(changed).persist()
+            else:
+                # Every stored day of the changed customers plus this batch's
+                # totals: read once, used for the day table and the summaries.
+                stored = days.read(changed)
+                history = stored.unionByName(fresh).groupBy("customer_id", "txn_date").agg(
+                    F.sum("amt").cast("long").alias("amt"),
+                    F.sum("n").cast("long").alias("n")).persist()
+                touched = history.join(fresh.select("customer_id", "txn_date"),
+                                       ["customer_id", "txn_date"], "left_semi")
+                days.commit(batch_id, touched, fresh)
             balances.commit(batch_id, summarize(history), changed)
         finally:
+            if history is not None:
+                history.unpersist()
             changed.unpersist()
             fresh.unpersist()
 
