@@ -104,15 +104,15 @@ class KeyedTable:
         self._fs.create(self._Path(f"{self.path}/_snapshots/{name}"), False).close()
 
     def _leaves(self, pattern: str, names: set[str], buckets: set[int] | None) -> list[str]:
-        """Bucket subfolders matching `pattern` (with `*` for the attempt name)
-        whose attempt is in `names`, only the wanted buckets; one listing call."""
+        """Bucket subfolders of the attempts in `names` (`pattern` has `*` where the
+        attempt name goes), only the wanted buckets.  One listing call that names
+        just those attempts, so older folders are never listed."""
         if not names:
             return []
+        chosen = "{" + ",".join(sorted(names)) + "}"
         out = []
-        for full in self._names(f"{pattern}/{BUCKET}=*"):
-            parts = full.split("/")
-            attempt = parts[-3] if pattern.count("/") == 2 else parts[-2]
-            if attempt in names and (buckets is None or int(parts[-1].split("=", 1)[1]) in buckets):
+        for full in self._names(f"{pattern.replace('*', chosen)}/{BUCKET}=*"):
+            if buckets is None or int(full.rsplit("=", 1)[1]) in buckets:
                 out.append(full)
         return out
 
