@@ -172,6 +172,27 @@ def impact_by_dimension(clean: DataFrame, weeks=WEEKS_12, year: int = CHANGE_YEA
 
 # ---------------------------------------------------------------- jobs
 
+def weekly_trend(clean: DataFrame) -> DataFrame:
+    """Per region, platform and week: sales, the same pair's sales 7 days earlier
+    (NULL when that week is absent), the change and its percentage.
+
+    Rows whose week date did not parse are left out.  Weeks are matched by an
+    equi-join of the aggregated rows on the date 7 days later, not by a window
+    over each (region, platform), so a dominant region is not one task.
+    """
+    weekly = (clean.filter(F.col("week_date").isNotNull())
+                   .groupBy("region", "platform", "week_date")
+                   .agg(F.sum("sales").alias("sales")))
+    earlier = weekly.select("region", "platform", F.date_add("week_date", 7).alias("week_date"),
+                            F.col("sales").alias("prev_sales"))
+    j = weekly.join(earlier, ["region", "platform", "week_date"], "left")
+    change = F.col("sales") - F.col("prev_sales")
+    return j.select("region", "platform", "week_date", F.col("sales").cast("long").alias("sales"),
+                    F.col("prev_sales").cast("long").alias("prev_sales"),
+                    change.cast("long").alias("change"),
+                    pct(change, F.col("prev_sales"), 2).alias("change_pct"))
+
+
 def run_clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the clean weekly sales table partitioned by year and return it."""
     clean = clean_sales(load(spark, base_dir))
@@ -235,6 +256,10 @@ def run_impact_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     return impact_by_segment(_clean(spark, base_dir))
 
 
+def run_weekly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weekly_trend(_clean(spark, base_dir))
+
+
 def run_impact_by_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     return impact_by_dimension(_clean(spark, base_dir))
 
@@ -360,3 +385,13 @@ SELECT dimension, value, b::BIGINT AS sales_before, a::BIGINT AS sales_after,
        (a - b)::BIGINT AS difference, """ + sql_pct('a - b', 'b', 2) + """ AS percentage
 FROM s
 """
+
+WEEKLY_TREND_SQL = _CLEAN + f"""
+, w AS (SELECT region, platform, week_date, SUM(sales) AS sales FROM clean
+        WHERE week_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT w.region, w.platform, w.week_date, w.sales::BIGINT AS sales, p.sales::BIGINT AS prev_sales,
+       (w.sales - p.sales)::BIGINT AS change,
+       {sql_pct('w.sales - p.sales', 'p.sales', 2)} AS change_pct
+FROM w LEFT JOIN w p
+  ON p.region = w.region AND p.platform = w.platform AND p.week_date = w.week_date - 7
+"""
