@@ -27,11 +27,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm.tables import read_corpus
+from bizlens.llm.tables import map_arrow, read_corpus
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: How byte-level vocabularies cut text into words; no merge crosses a cut.
@@ -220,7 +221,7 @@ def vocabulary(spec: str) -> Vocabulary:
 def text_blocks(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks of rows with a bounded amount of text (one row at least)."""
     for batch in batches:
-        sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0))
+        sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0))
         block = (np.cumsum(sizes, dtype=np.int64) - sizes) // BLOCK_CHARS
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
         yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
@@ -246,7 +247,7 @@ def encode_documents(docs: DataFrame, spec: str, id_col: str = "doc_id",
                                   ["doc_id", "token_ids"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, token_ids array<int>")
+    return map_arrow(rows, encode, "doc_id long, token_ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, spec: str) -> DataFrame:
@@ -260,7 +261,7 @@ def decode_documents(encoded: DataFrame, spec: str) -> DataFrame:
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())],
                                   ["doc_id", "token_ids", "decoded"])
 
-    return encoded.mapInArrow(decode, "doc_id long, token_ids array<int>, decoded string")
+    return map_arrow(encoded, decode, "doc_id long, token_ids array<int>, decoded string")
 
 
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY_FILE) -> str:

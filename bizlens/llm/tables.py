@@ -1,9 +1,15 @@
-"""Readers and the ASCII lower-casing that the text jobs share."""
+"""Readers, writers and task helpers that the text jobs share."""
 
 from __future__ import annotations
 
+import functools
+import os
+import shutil
 import string
+import tempfile
+from collections.abc import Callable
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +22,27 @@ def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+@functools.lru_cache(maxsize=1)
+def package_archive() -> str:
+    """This package as a zip file in a new temporary folder of the driver."""
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    return shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="bizlens-code-"), "bizlens"), "zip",
+                               os.path.dirname(package), os.path.basename(package))
+
+
+@functools.lru_cache(maxsize=None)
+def send_package(application: str, context: SparkContext) -> None:
+    """Let Spark hand this package to the executors, once per application."""
+    context.addPyFile(package_archive())
+
+
+def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """`mapInArrow` for functions of this package, which executors need not have installed."""
+    context = df.sparkSession.sparkContext
+    send_package(context.applicationId, context)
+    return df.mapInArrow(function, schema)
+
+
 def save(df: DataFrame, label: str) -> DataFrame:
     """Write df under the shared work folder and return it read back, which cuts its lineage."""
     return write_table(df, new_run_dir(df.sparkSession, label))

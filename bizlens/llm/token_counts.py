@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from bizlens.llm.tables import read_corpus
+from bizlens.llm.tables import map_arrow, read_corpus
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: Distinct words whose counts a task keeps.
@@ -106,7 +106,7 @@ def count_tokens(docs: DataFrame, model: bytes, limit: int = 4096,
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"),
                        F.octet_length(text).cast("long").alias("n_bytes"))
-    return (rows.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    return (map_arrow(rows, count, "doc_id long, n_bytes long, n_tokens long")
             .withColumn("over_limit", F.col("n_tokens") > limit))
 
 
