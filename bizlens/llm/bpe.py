@@ -52,6 +52,13 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The slices of `flat` with these starts and sizes, in a row."""
+    at = np.repeat(starts - (np.cumsum(sizes, dtype=np.int64) - sizes), sizes)
+    at += np.arange(len(at))
+    return flat[at]
+
+
 class Vocabulary:
     """Merge rules and tokens of one vocabulary file, and the words encoded so far."""
 
@@ -82,7 +89,8 @@ class Vocabulary:
 
     def forget(self) -> None:
         self.codes: dict[str | bytes, int] = {}
-        self.flat, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        # The first place stands for special tokens, which are written over it.
+        self.flat, self.starts, self.sizes = np.zeros(1, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the rule for each pair of symbols, -1 if there is none."""
@@ -158,9 +166,12 @@ class Vocabulary:
                 found = WORD.findall(chunk.decode())
             parts += found
             sizes.append(len(found))
-        ids, of_part = self.merge([p.encode() for p in parts])
+        words = dict(zip(dict.fromkeys(parts), range(len(parts))))  # each distinct word merges once
+        ids, of_word = self.merge([w.encode() for w in words])
+        codes = np.fromiter(map(words.__getitem__, parts), np.int32, len(parts))
+        ids = gather(ids, np.cumsum(of_word)[codes] - of_word[codes], of_word[codes])
         owner = np.repeat(np.arange(len(chunks)), sizes)
-        sizes = np.bincount(owner, of_part, len(chunks)).astype(np.int32)
+        sizes = np.bincount(owner, of_word[codes], len(chunks)).astype(np.int32)
         base = len(self.codes)
         self.codes.update(zip(chunks, range(base, base + len(chunks))))
         self.starts = np.append(self.starts, len(self.flat) + np.cumsum(sizes, dtype=np.int64) - sizes)
@@ -196,21 +207,16 @@ class Vocabulary:
         lengths = self.sizes[codes]
         lengths[list(specials)] = 1
         ends = np.cumsum(lengths, dtype=np.int64)
-        at = np.repeat(self.starts[codes] - (ends - lengths), lengths)
-        at += np.arange(len(at))
-        special_at = ends[list(specials)] - 1
-        at[special_at] = 0
-        ids = self.flat[at] if len(self.flat) else np.zeros(len(at), np.int32)
-        ids[special_at] = list(specials.values())
+        starts = self.starts[codes]
+        starts[list(specials)] = 0
+        ids = gather(self.flat, starts, lengths)
+        ids[ends[list(specials)] - 1] = list(specials.values())
         marks = np.append(0, ends)[np.append(0, np.cumsum(np.array(sizes, np.int64)))]
         return ids, np.diff(marks)
 
     def decode(self, ids: np.ndarray) -> str:
-        sizes = self.token_sizes[ids]
-        starts = self.token_starts[ids] - (np.cumsum(sizes, dtype=np.int64) - sizes)
-        at = np.repeat(starts, sizes)
-        at += np.arange(len(at))
-        return self.token_bytes[at].tobytes().decode("utf-8", "replace")
+        text = gather(self.token_bytes, self.token_starts[ids], self.token_sizes[ids])
+        return text.tobytes().decode("utf-8", "replace")
 
 
 @functools.lru_cache(maxsize=2)
