@@ -43,6 +43,13 @@ def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def group_arrow(df: DataFrame, key: str, function: Callable, schema: str) -> DataFrame:
+    """`applyInArrow` on the groups of one column, for functions of this package."""
+    context = df.sparkSession.sparkContext
+    send_package(context.applicationId, context)
+    return df.groupBy(key).applyInArrow(function, schema)
+
+
 def save(df: DataFrame, label: str) -> DataFrame:
     """Write df under the shared work folder and return it read back, which cuts its lineage."""
     return write_table(df, new_run_dir(df.sparkSession, label))
