@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from bizlens.llm.tables import map_arrow, read_corpus, save
 
@@ -218,24 +219,37 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> tuple
     return pooler, Network(x, np.array([r.good for r in rows], float))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
-    """Per document: doc_id, held_out, score, predicted."""
-    pooler, network = train(docs, labels, max_rows)
+def with_scores(docs: DataFrame, text: str, pooler: Pooler, network: Network | None) -> DataFrame:
+    """Replace the column `text` by `score`, its text's probability of being good."""
     shared = docs.sparkSession.sparkContext.broadcast((pooler, network))
+    others = [c for c in docs.columns if c != text]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pooler, network = shared.value
         for batch in batches:
-            pooled = pooler.pool(batch.column(2).to_pylist())
+            pooled = pooler.pool(batch.column(len(others)).to_pylist())
             scores = network.score(pooled) if network else np.full(len(pooled), 0.5)
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(scores)],
-                                  ["doc_id", "held_out", "score"])
+            yield pa.record_batch([*batch.columns[:len(others)], pa.array(scores)], [*others, "score"])
+
+    rows = docs.select(*others, text)
+    schema = StructType([rows.schema[c] for c in others] + [StructField("score", DoubleType())])
+    return map_arrow(rows, score, schema)
+
 
+def score_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+    """Per document: doc_id, held_out, score, predicted."""
     rows = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "text")
-    return (map_arrow(rows, score, "doc_id long, held_out boolean, score double")
+    return (with_scores(rows, "text", *train(docs, labels, max_rows))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+    """The documents whose text is likelier good than poor, with all their columns."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    return (with_scores(docs.select(whole, "text"), "text", *train(docs, labels, max_rows))
+            .where("score >= 0.5").select("doc.*"))
+
+
 def run_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the quality of every document."""
     return score_quality(read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "labels"))

@@ -235,6 +235,19 @@ def find_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PER
         .alias("component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that stay, one of each component, with all their columns.
+
+    The one with the smallest identifier stays; rows without one stay as well.
+    Of rows that repeat an identifier, all stay or go together.
+    """
+    found = find_near_duplicates(docs, width, percent, id_col, text_col)
+    gone = save(found.where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct(),
+                "near-copies")
+    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+
+
 def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group the documents of the corpus that share at least 80 % of their five-word shingles."""
     return find_near_duplicates(read_corpus(spark, base_dir, "documents"))

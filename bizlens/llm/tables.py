@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bizlens.session import new_run_dir
 from bizlens.sources.sinks import write_table
@@ -36,7 +37,7 @@ def send_package(application: str, context: SparkContext) -> None:
     context.addPyFile(package_archive())
 
 
-def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_arrow(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """`mapInArrow` for functions of this package, which executors need not have installed."""
     context = df.sparkSession.sparkContext
     send_package(context.applicationId, context)
