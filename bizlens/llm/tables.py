@@ -59,3 +59,20 @@ def save(df: DataFrame, label: str) -> DataFrame:
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; every other character stays as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def likely_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Drop most rows whose `key` isn't in `wanted`, without shuffling rows.
+
+    `wanted` becomes a bitmap of 2**26 hashed places, at most 8 MB whatever its
+    size, so it can go to every task.  Rows that share a place by chance
+    remain; an exact join has to follow.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 26))
+    bitmap = (wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("_part"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("_bits")))
+    position = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(position, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("shiftright", byte, position % 8).bitwiseAND(F.lit(1)) == 1
+    return (rows.withColumn("_part", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "_part")
+            .where(is_set).drop("_part", "_bits"))
