@@ -7,9 +7,10 @@ many leaves it visits is calibrated: held-out sample vectors are searched in
 the sample by brute force, and visits widen until the wanted share of their
 true neighbours is found.
 
-Queries travel to the leaves, not vectors to the queries.  A leaf with many
-vectors, such as one that holds thousands of copies of one vector, is searched
-in blocks by several tasks; the best of all blocks are merged.
+Queries travel to the vectors.  Neighbouring leaves share a block of bounded
+size, and a leaf with many vectors, such as one that holds thousands of copies
+of one vector, fills several.  A query goes once to each block that holds
+leaves it visits, scans those leaves only, and the best of all blocks are merged.
 
 Defined results: vectors that are null, empty, zero or hold null or non-finite
 components take no part, neither do those of another length than most.  A
@@ -27,12 +28,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bizlens.llm.shingles import mix
 from bizlens.llm.tables import group_arrow, map_arrow, read_corpus, save
 
 #: Vectors that the tree is built on, its branches per node and vectors per leaf in the sample.
 SAMPLE, BRANCHES, LEAF = 50_000, 8, 64
-#: Share of true neighbours to find, and vectors that one task holds against the queries of a leaf.
-RECALL, BLOCK = 0.97, 8192
+#: Share of true neighbours to find, and vectors per block.
+RECALL, BLOCK = 0.96, 16_384
+
+
+NAMES = ["vec_id", "vector", "leaf", "block", "visited"]
 
 
 def nearest_centre(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -122,23 +127,24 @@ def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _scan(k: int):
-    """The k nearest vectors of one block for each query that visits it."""
+    """The k nearest vectors of one block, within the leaves it visits, for each query."""
 
     def scan(table: pa.Table) -> pa.Table:
-        query = table["is_query"].to_numpy()
-        ids, x = table["vec_id"].to_numpy(), as_matrix(table["vector"])
-        own, ids, queries, x = ids[query], ids[~query], x[query], x[~query]
-        order = np.argsort(ids, kind="stable")
-        ids, x, found = ids[order], x[order], []
-        for q, vector in zip(own, queries):
-            distance = np.sqrt(((x - vector) ** 2).sum(1))
-            rows = np.flatnonzero(ids != q)
-            if len(rows) > k:  # keep all that tie with the k-th, then the smallest identifiers
-                rows = rows[distance[rows] <= np.partition(distance[rows], k - 1)[k - 1]]
-            rows = rows[np.argsort(distance[rows], kind="stable")[:k]]
-            found.append((np.full(len(rows), q), ids[rows], distance[rows]))
-        parts = zip(*found) if found else ([np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)])
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, parts))))
+        visited = table["visited"].to_pylist()
+        queries = np.array([v is not None for v in visited])
+        ids, x, leaf = table["vec_id"].to_numpy(), as_matrix(table["vector"]), table["leaf"].to_numpy()
+        rows = np.flatnonzero(~queries)
+        rows = rows[np.argsort(ids[rows], kind="stable")]  # ties go to the smaller identifier
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for q in np.flatnonzero(queries):
+            near = rows[np.isin(leaf[rows], visited[q]) & (ids[rows] != ids[q])]
+            distance = np.sqrt(((x[near] - x[q]) ** 2).sum(1))
+            if len(near) > k:
+                close = distance <= np.partition(distance, k - 1)[k - 1]
+                near, distance = near[close], distance[close]
+            best = np.argsort(distance, kind="stable")[:k]
+            found.append((np.full(len(best), ids[q]), ids[near[best]], distance[best]))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     return scan
 
@@ -155,7 +161,8 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, recall
     x = x[np.lexsort(x.T)]  # the same tree whatever the order of tasks
     tree = Tree(x)
     visits = tree.calibrate(x, k, recall)
-    shared = vectors.sparkSession.sparkContext.broadcast(tree)
+    context = vectors.sparkSession.sparkContext
+    shared = context.broadcast(tree)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,27 +170,31 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, recall
                 leaves = shared.value.assign(as_matrix(batch.column(1)))
                 yield pa.record_batch([*batch.columns, pa.array(leaves, pa.int32())], ["vec_id", "vector", "leaf"])
 
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                leaves = [shared.value.search(q, visits) for q in as_matrix(batch.column(1))]
-                yield pa.record_batch([*batch.columns, pa.array(leaves, pa.list_(pa.int32()))],
-                                      ["vec_id", "vector", "leaves"])
-
     stored = save(map_arrow(rows, assign, "vec_id long, vector array<double>, leaf int"), "vector-leaves")
-    # One row per leaf of a tree of bounded size.
-    blocks = F.broadcast(stored.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
-    held = (stored.join(blocks, "leaf")
-            .select("vec_id", "vector", F.lit(False).alias("is_query"), "leaf",
-                    F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("block")))
-    asked = (map_arrow(rows.where(F.col("vec_id") % every == 0), visit,
-                       "vec_id long, vector array<double>, leaves array<int>")
-             .select("vec_id", "vector", F.lit(True).alias("is_query"), F.explode("leaves").alias("leaf"))
-             .join(blocks, "leaf")
-             .select("vec_id", "vector", "is_query", "leaf",
-                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
-    found = group_arrow(held.unionByName(asked).withColumn("place", F.struct("leaf", "block")), "place",
-                        _scan(k), "query_id long, vec_id long, score double")
+    # One number per leaf of a tree of bounded size: the blocks that hold its vectors.
+    sizes = np.zeros(tree.leaves, np.int64)
+    for row in stored.groupBy("leaf").count().collect():
+        sizes[row.leaf] = row["count"]
+    ends = np.cumsum(sizes)
+    blocks = context.broadcast(((ends - sizes) // BLOCK, np.maximum(ends - 1, ends - sizes) // BLOCK))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every vector with its block; every query once more for each block to visit."""
+        first, last = blocks.value
+        for batch in batches:
+            ids, leaf = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+            block = first[leaf] + mix(ids.view(np.uint64)).view(np.int64) % (last - first + 1)[leaf]
+            yield pa.record_batch([*batch.columns, pa.array(block), pa.nulls(len(batch), pa.list_(pa.int32()))], NAMES)
+            for k in np.flatnonzero(ids % every == 0):
+                leaves = np.sort(shared.value.search(as_matrix(batch.column(1).slice(k, 1))[0], visits))
+                visited = [(b, leaves[(first[leaves] <= b) & (b <= last[leaves])])
+                           for b in np.unique(np.concatenate([np.arange(first[n], last[n] + 1) for n in leaves]))]
+                one = batch.take(pa.array([k] * len(visited)))
+                yield pa.record_batch([*one.columns, pa.array([b for b, _ in visited]),
+                                       pa.array([n for _, n in visited], pa.list_(pa.int32()))], NAMES)
+
+    placed = map_arrow(stored, place, "vec_id long, vector array<double>, leaf int, block long, visited array<int>")
+    found = group_arrow(placed, "block", _scan(k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
