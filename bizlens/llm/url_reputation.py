@@ -119,7 +119,10 @@ def labelled_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame)
     A page is bad when the document was marked as poor or toxic.  Articles and
     documents are compared by a hash of their characters without white space.
     """
-    bare = lambda text: F.xxhash64(F.regexp_replace(text, r"\s+", ""))
+    def bare(text: Column) -> Column:
+        text = F.regexp_replace(text, r"\s+", "")
+        return F.when(text != "", F.xxhash64(text))
+
     marks = (labels.groupBy("doc_id")
              .agg(F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")).alias("bad"))
              .where("doc_id IS NOT NULL AND bad IS NOT NULL"))
