@@ -41,7 +41,9 @@ WORD = regex.compile(
 #: A space that may belong to a longer run of white space.
 IN_RUN = re.compile(r" (?:\s|\Z)")
 #: Characters of text encoded at once, and distinct words kept between such blocks.
-BLOCK_CHARS, KEPT_WORDS = 5_000_000, 400_000
+BLOCK_CHARS, KEPT_WORDS = 5_000_000, 500_000
+#: Marks that often end a word; a run of them is a word of its own.
+MARKS = ".,;:!?$%&*#|"
 
 
 def _byte_letters() -> dict[str, int]:
@@ -89,9 +91,22 @@ class Vocabulary:
 
     def forget(self) -> None:
         self.codes: dict[str | bytes, int] = {}
+        self.met = np.zeros(0, np.int64)
         # The first place stands for special tokens, which are written over it.
         self.flat, self.starts, self.sizes = np.zeros(1, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
+    def forget_rare(self) -> None:
+        """Keep the words that were met again; nothing if those are too many as well."""
+        words = [word for word, often in zip(self.codes, (self.met > 1).tolist()) if often]
+        kept = np.flatnonzero(self.met > 1)
+        if len(kept) > KEPT_WORDS // 2:
+            self.forget()
+            return
+        sizes = self.sizes[kept]
+        self.flat = np.append(self.flat[:1], gather(self.flat, self.starts[kept], sizes))
+        self.starts, self.sizes = 1 + np.cumsum(sizes, dtype=np.int64) - sizes, sizes
+        self.codes, self.met = dict(zip(words, range(len(words)))), np.ones(len(words), np.int64)
+
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the rule for each pair of symbols, -1 if there is none."""
         keys = left.astype(np.int64) << 32 | right
@@ -160,10 +175,14 @@ class Vocabulary:
         """Encode chunks of text that are not known yet (written as in `chunks_of`)."""
         parts, sizes = [], []
         for chunk in chunks:
-            if isinstance(chunk, str):
-                found = [" " + chunk] if chunk.isalpha() else WORD.findall(" " + chunk)
-            else:
+            if isinstance(chunk, bytes):
                 found = WORD.findall(chunk.decode())
+            elif chunk.isalpha():
+                found = (" " + chunk,)
+            elif (word := chunk.rstrip(MARKS)).isalpha():
+                found = (" " + word, chunk[len(word):])
+            else:
+                found = WORD.findall(" " + chunk)
             parts += found
             sizes.append(len(found))
         words = dict(zip(dict.fromkeys(parts), range(len(parts))))  # each distinct word merges once
@@ -201,9 +220,10 @@ class Vocabulary:
                     chunks += self.chunks_of(part)
             sizes.append(len(chunks) - n)
         if len(self.codes) > KEPT_WORDS:
-            self.forget()
+            self.forget_rare()
         self.learn(list(set(chunks).difference(self.codes)))
         codes = np.fromiter(map(self.codes.__getitem__, chunks), np.int32, len(chunks))
+        self.met = np.bincount(codes, minlength=len(self.codes)) + np.pad(self.met, (0, len(self.codes) - len(self.met)))
         lengths = self.sizes[codes]
         lengths[list(specials)] = 1
         ends = np.cumsum(lengths, dtype=np.int64)
@@ -224,20 +244,20 @@ def vocabulary(spec: str) -> Vocabulary:
     return Vocabulary(spec)
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+def text_blocks(batches: Iterator[pa.RecordBatch], text: int, chars: int = BLOCK_CHARS) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks of rows with a bounded amount of text (one row at least)."""
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0))
-        block = (np.cumsum(sizes, dtype=np.int64) - sizes) // BLOCK_CHARS
+        block = (np.cumsum(sizes, dtype=np.int64) - sizes) // chars
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
         yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
-def encode_blocks(batches: Iterator[pa.RecordBatch], spec: str, text: int) -> Iterator[
+def encode_blocks(batches: Iterator[pa.RecordBatch], spec: str, text: int, chars: int = BLOCK_CHARS) -> Iterator[
         tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Each block of rows with its token ids in a row and every row's number of tokens."""
     words = vocabulary(spec)
-    for block in text_blocks(batches, text):
+    for block in text_blocks(batches, text, chars):
         yield block, *words.encode([t or "" for t in block.column(text).to_pylist()])
 
 

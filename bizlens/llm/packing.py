@@ -30,6 +30,8 @@ from bizlens.llm.bpe import encode_blocks, read_vocabulary
 from bizlens.llm.tables import map_arrow, read_corpus, save
 
 SEQUENCE, OPEN_SEQUENCES, END_TOKEN = 2048, 64, 1
+#: Characters of text encoded at once.
+BLOCK_CHARS = 12_000_000
 #: Leftover sequences that one task packs in the next round.
 LEFTOVERS_PER_TASK = 1024
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -113,7 +115,7 @@ def pack_documents(docs: DataFrame, spec: str, size: int = SEQUENCE, n_open: int
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(size, n_open, first_id(0))
-        for block, ids, sizes in encode_blocks(batches, shared.value, 1):
+        for block, ids, sizes in encode_blocks(batches, shared.value, 1, BLOCK_CHARS):
             tokens, at = memoryview(ids.astype("<u4").tobytes()), 0
             for doc, n in zip(block.column(0).to_pylist(), sizes.tolist()):
                 packer.add(doc, 0, bytes(tokens[at:at + 4 * n]) + end, n + 1)
