@@ -41,7 +41,7 @@ WORD = regex.compile(
 #: A space that may belong to a longer run of white space.
 IN_RUN = re.compile(r" (?:\s|\Z)")
 #: Characters of text encoded at once, and distinct words kept between such blocks.
-BLOCK_CHARS, KEPT_WORDS = 5_000_000, 500_000
+BLOCK_CHARS, KEPT_WORDS = 5_000_000, 300_000
 #: Marks that often end a word; a run of them is a word of its own.
 MARKS = ".,;:!?$%&*#|"
 

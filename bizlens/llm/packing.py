@@ -31,7 +31,7 @@ from bizlens.llm.tables import map_arrow, read_corpus, save
 
 SEQUENCE, OPEN_SEQUENCES, END_TOKEN = 2048, 64, 1
 #: Characters of text encoded at once.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 6_000_000
 #: Leftover sequences that one task packs in the next round.
 LEFTOVERS_PER_TASK = 1024
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
