@@ -34,7 +34,9 @@ def div_round(num: Column, den: Column, digits: int, num_scale: int = 0,
 
 def pct(part: Column, whole: Column, digits: int, scale: int = 0) -> Column:
     """100 x part / whole rounded half away from zero, NULL when whole is 0 or NULL."""
-    return div_round(part * F.lit(100), whole, digits, scale, scale)
+    # Widened first: 100 times a sum near the limit of a long would overflow.
+    hundredfold = _dec(part, scale) * F.lit(100)
+    return round_half_up(F.try_divide(hundredfold, _dec(whole, scale)), digits)
 
 
 def truncating_div(num: Column, den: Column) -> Column:

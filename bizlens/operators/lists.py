@@ -1,4 +1,4 @@
-"""Packed id lists: lookups into a small catalog, sorted text lists, signed components."""
+"""Packed id lists: their names from a catalog, and sorted text lists."""
 
 from __future__ import annotations
 
@@ -8,35 +8,24 @@ from pyspark.sql import functions as F
 from bizlens.functions.text import split_ids
 
 
-# Largest catalog that may travel as one broadcast map row.
-MAX_CATALOG_ROWS = 10_000
-
-
-def catalog_map(catalog: DataFrame, key: str, value: str, name: str = "_names",
-                max_rows: int = MAX_CATALOG_ROWS) -> DataFrame:
-    """A one-row frame holding the catalog as a map key -> value.
-
-    Only for fixed catalogs: the map is as large as the catalog, and the single
-    row is broadcast to every task, so lookups need no join or shuffle.  The
-    size is checked first (counting at most `max_rows` + 1 rows); a larger
-    table is refused, since it belongs in a join, not in one row.
-    """
-    if catalog.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"catalog has more than {max_rows} rows; join it instead of mapping it")
-    return catalog.agg(F.map_from_entries(F.collect_list(
-        F.when(F.col(key).isNotNull(), F.struct(F.col(key), F.col(value))))).alias(name))
-
-
 def known_ids(col: Column) -> Column:
     """Parsed ids of a packed list, unparseable items dropped; NULL list gives []."""
     return F.coalesce(F.filter(split_ids(col), lambda x: x.isNotNull()),
                       F.array().cast("array<int>"))
 
 
-def names_in_order(ids: Column, names_map: Column) -> Column:
-    """Names of the ids found in the map, in list order."""
-    return F.filter(F.transform(ids, lambda i: F.try_element_at(names_map, i)),
-                    lambda n: n.isNotNull())
+def listed_names(rows: DataFrame, col: str, catalog: DataFrame, name: str,
+                 key: str = "topping_id", value: str = "topping_name") -> DataFrame:
+    """Per distinct packed list in `col`: the names of its known ids in list order, as array `name`.
+
+    Lists without a known id have no row.  Only distinct lists are taken apart,
+    and the catalog may be of any size.
+    """
+    ids = rows.select(col).where(F.col(col).isNotNull()).distinct().select(
+        col, F.posexplode(known_ids(F.col(col))).alias("_at", key))
+    known = ids.join(catalog.select(key, value), key).where(F.col(value).isNotNull())
+    ordered = F.sort_array(F.collect_list(F.struct("_at", value)))
+    return known.groupBy(col).agg(ordered[value].alias(name))
 
 
 def sorted_text(items: Column, sep: str = ", ") -> Column:
@@ -44,7 +33,3 @@ def sorted_text(items: Column, sep: str = ", ") -> Column:
     keyed = F.transform(items, lambda s: F.struct(F.lower(s["name"]).alias("k1"),
                                                   s["name"].alias("k2"), s["text"].alias("text")))
     return F.array_join(F.transform(F.array_sort(keyed), lambda s: s["text"]), sep)
-
-
-def count_of(arr: Column, value: Column) -> Column:
-    return F.size(F.filter(arr, lambda x: x == value))

@@ -27,40 +27,20 @@ def keep_group_extreme(df: DataFrame, keys: Sequence[str], col: str,
     return df.withColumn("_best", best).filter(F.col(col) == F.col("_best")).drop("_best")
 
 
-def expand_counts(df: DataFrame, count_col: str = "n") -> DataFrame:
-    """Repeat each row `count_col` times, restoring rows a count stood for."""
-    return (df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int"))))
-              .drop("_copy", count_col))
-
-
 def nearest_events(anchors: DataFrame, events: DataFrame, key: str, anchor_col: str,
                    event_col: str, forward: bool, inclusive: bool) -> DataFrame:
     """As-of match: each anchor's events on its nearest event date, repeats kept.
 
     forward=True looks at events on or after the anchor (strictly after when
     not inclusive) and keeps the earliest date; forward=False looks before and
-    keeps the latest.  Events are first counted per distinct row, so the
-    per-key window sees one row per distinct (date, payload).
+    keeps the latest.  The date is found among each key's distinct dates and
+    then joined to the events, so no task repeats or sorts a key's events.
     """
-    payload = [c for c in events.columns if c not in (key, event_col)]
-    counted = events.groupBy(key, event_col, *payload).agg(F.count(F.lit(1)).alias("n"))
-    joined = counted.join(anchors.select(key, anchor_col), key)
+    dates = events.select(key, event_col).distinct().join(anchors.select(key, anchor_col), key)
     a, e = F.col(anchor_col), F.col(event_col)
     if forward:
-        cond = (e >= a) if inclusive else (e > a)
+        near = dates.filter((e >= a) if inclusive else (e > a))
     else:
-        cond = (e <= a) if inclusive else (e < a)
-    nearest = keep_group_extreme(joined.filter(cond), [key], event_col, largest=not forward)
-    return expand_counts(nearest)
-
-
-def dense_rank_in_group(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
-    """Add the dense rank of `col` within `keys`, ranking distinct values only.
-
-    Distinct (keys, col) values are ranked and joined back, so a key with
-    many rows on one value never sorts all of them in one task.
-    """
-    distinct_vals = df.select(*keys, col).distinct()
-    ranked = distinct_vals.withColumn(
-        name, F.dense_rank().over(Window.partitionBy(*keys).orderBy(col)))
-    return df.join(ranked, [*keys, col], "left")
+        near = dates.filter((e <= a) if inclusive else (e < a))
+    best = F.min(event_col) if forward else F.max(event_col)
+    return events.join(near.groupBy(key, anchor_col).agg(best.alias(event_col)), [key, event_col])

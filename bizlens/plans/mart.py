@@ -119,7 +119,7 @@ def retail_contribution(clean: DataFrame) -> DataFrame:
     retail = clean.filter(F.col("platform") == "Retail")
     groups = retail.groupBy("age_band", "demographic").agg(F.sum("sales").alias("s"))
     # The grand total is one row; joining it to the (at most 12) groups is a broadcast.
-    total = retail.agg(F.sum("sales").alias("_total"))
+    total = groups.agg(F.sum("s").alias("_total"))
     return (groups.crossJoin(F.broadcast(total))
                   .select("age_band", "demographic", currency_text(F.col("s")).alias("sales"),
                           pct(F.col("s"), F.col("_total"), 2).alias("percentage")))

@@ -61,11 +61,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/bizlens/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a `file:` scheme so Python file APIs can use a local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop so remote stores work too."""
     jvm = spark.sparkContext._jvm
@@ -74,4 +69,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "ensure_work_dir", "new_run_dir", "local_path", "path_exists"]
+__all__ = ["build_session", "ensure_work_dir", "new_run_dir", "path_exists"]

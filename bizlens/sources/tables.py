@@ -14,12 +14,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Batch read of one table with its declared schema (no inference, no dedup)."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-
-
-def read_stream(spark: SparkSession, path: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of appended Parquet files of one table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)

@@ -1,64 +1,42 @@
 """Keep the payment ledger current as plan changes arrive.
 
-Each micro-batch (foreachBatch) finds the customers it changes, appends
-their rows to a keyed history table (all plan-change rows per customer),
-recomputes those customers' ledgers with the batch ledger code
-(`plans.subs.payments`) and replaces their ledger rows.  Both tables commit
-once per batch id, so stopping and restarting at any point, then reading to
-the end, yields the ledger of the whole log.
+Each micro-batch appends its plan changes to a history table, works out the
+ledgers of the customers it touches from their whole history, and appends them
+to the ledger table with the number of changes they rest on.  Of a customer's
+versions the one that rests on most changes is current.
+
+Repeated plan changes mean nothing to a ledger.  A batch that runs twice, or a
+new checkpoint on existing tables, therefore only appends what is there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-from bizlens.plans.subs import PAYMENT_COLUMNS, PAYMENTS_SQL, payments
+from bizlens.plans.subs import PAYMENT_COLUMNS, payments
 from bizlens.session import new_run_dir
 from bizlens.sources.schemas import SCHEMAS
 from bizlens.sources.tables import table_path
-from bizlens.streaming.keyed_table import KeyedTable
 from bizlens.streaming.sources import table_stream
 
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.LongType()), T.StructField("plan_id", T.IntegerType()),
-    T.StructField("plan_name", T.StringType()), T.StructField("payment_date", T.DateType()),
-    T.StructField("amount", T.DecimalType(18, 2)), T.StructField("payment_order", T.IntegerType())])
-KEY = ["customer_id"]
+K = "customer_id"
+LEDGER_SCHEMA = ("customer_id long, plan_id int, plan_name string, payment_date date, "
+                 "amount decimal(18,2), payment_order int, changes long")
 
 
 def start(spark: SparkSession, source: str, ledger_dir: str, history_dir: str, checkpoint: str,
-          max_files_per_trigger: int | None = None, compact_every: int = 16):
-    """Start (or resume) the job; it stops once the files now present are processed.
-
-    Both tables write a snapshot every `compact_every` batches.
-    """
-    history = KeyedTable(spark, history_dir, KEY, SCHEMAS["subscriptions"],
-                         compact_every=compact_every)
-    ledger = KeyedTable(spark, ledger_dir, KEY, LEDGER_SCHEMA, compact_every=compact_every)
+          max_files_per_trigger: int | None = None):
+    """Start (or resume) the job; it stops once the files now present are processed."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if ledger.is_committed(batch_id):
-            return
-        # The batch and its key list feed several writes; keep them instead of
-        # re-reading the source for each.
-        batch = batch.persist()
-        changed = batch.select(*KEY).distinct().persist()
-        rows = None
-        try:
-            if history.is_committed(batch_id):
-                # A replay after the history committed: it already holds this batch.
-                rows = history.read(changed).persist()
-            else:
-                # The changed customers' whole log: read once, used for both tables.
-                rows = history.read(changed).unionByName(batch).persist()
-                history.commit(batch_id, rows, changed)
-            ledger.commit(batch_id, payments(rows).select(*PAYMENT_COLUMNS), changed)
-        finally:
-            if rows is not None:
-                rows.unpersist()
-            changed.unpersist()
-            batch.unpersist()
+        batch.write.mode("append").parquet(history_dir)
+        history = batch.sparkSession.read.schema(SCHEMAS["subscriptions"]).parquet(history_dir)
+        rows = history.join(batch.select(K).distinct(), K, "left_semi").distinct()
+        versions = rows.groupBy(K).agg(F.count(F.lit(1)).alias("changes"))
+        # A customer without payments gets one row without a payment, which outdates earlier ones.
+        (versions.join(payments(rows), K, "left").select(*PAYMENT_COLUMNS, "changes")
+         .write.mode("append").parquet(ledger_dir))
 
     changes = table_stream(spark, source, "subscriptions", max_files_per_trigger)
     return (changes.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
@@ -66,17 +44,16 @@ def start(spark: SparkSession, source: str, ledger_dir: str, history_dir: str, c
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    return KeyedTable(spark, ledger_dir, KEY, LEDGER_SCHEMA).read()
+    """Every customer's current payments."""
+    versions = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir)
+    current = versions.groupBy(K).agg(F.max("changes").alias("changes"))
+    return (versions.join(current, [K, "changes"], "left_semi").where("payment_order IS NOT NULL")
+            .select(*PAYMENT_COLUMNS).distinct())
 
 
 def run_payments_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the whole subscription log through the job and return the ledger table."""
     folder = new_run_dir(spark, "subs-ledger")
-    query = start(spark, table_path(base_dir, "subscriptions"), f"{folder}/ledger",
-                  f"{folder}/history", f"{folder}/checkpoint")
-    query.awaitTermination()
+    start(spark, table_path(base_dir, "subscriptions"), f"{folder}/ledger", f"{folder}/history",
+          f"{folder}/checkpoint").awaitTermination()
     return read_ledger(spark, f"{folder}/ledger")
-
-
-# After the whole log has arrived the ledger equals the batch ledger.
-PAYMENTS_INCREMENTAL_SQL = PAYMENTS_SQL

@@ -1,46 +1,28 @@
 """Live account balances maintained from the transaction stream.
 
-Each micro-batch (foreachBatch) first reduces its own rows to one net amount
-and row count per (customer, day), map-side, so a very active account costs
-one row per day.  Those day totals are added to the stored totals of the
-same days in a keyed day table, and the changed customers' summaries
-(balance, count, last date, peak end-of-day balance) are recomputed from
-their day rows with the same window code as the batch reports, replacing
-their rows in the balance table.  Late rows with earlier dates just update
-their day; nothing is dropped.
-
-The running state is the day table itself, on shared storage with periodic
-snapshots, not a streaming state store: it needs no watermark and never has
-to fit in executor memory.  Both tables commit once per batch id, so a
-restart resumes from the checkpoint without loss or duplicates.
+A streaming aggregate keeps one total per customer and day, so a very active
+account costs one row of state a day.  Its state lies in RocksDB on disk with
+changelogs in the checkpoint folder; no watermark drops late rows.  Each
+micro-batch appends the totals it changed to a plain Parquet table.
+
+A total only ever grows in its number of rows, so of several versions of a day
+the one with most rows is current.  That makes every kind of replay harmless:
+a repeated batch appends versions that are there already, and a new checkpoint
+on an existing table counts the source again up to the same totals.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from bizlens.operators.timeseries import signed_amount, with_running_balance
+from bizlens.operators.timeseries import daily_totals, signed_amount, with_running_balance
 from bizlens.session import new_run_dir
 from bizlens.sources.tables import table_path
-from bizlens.streaming.keyed_table import KeyedTable
 from bizlens.streaming.sources import table_stream
 
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.LongType()), T.StructField("balance", T.LongType()),
-    T.StructField("txn_count", T.LongType()), T.StructField("last_txn_date", T.DateType()),
-    T.StructField("peak_balance", T.LongType())])
-DAY_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.LongType()), T.StructField("txn_date", T.DateType()),
-    T.StructField("amt", T.LongType()), T.StructField("n", T.LongType())])
-
-
-def day_totals(txns: DataFrame) -> DataFrame:
-    """Net amount and row count per (customer, day)."""
-    amt = signed_amount(F.col("txn_type"), F.col("txn_amount"))
-    return txns.groupBy("customer_id", "txn_date").agg(
-        F.sum(amt).cast("long").alias("amt"), F.count(F.lit(1)).cast("long").alias("n"))
+DAY_SCHEMA = "customer_id long, txn_date date, amt long, n long"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def summarize(days: DataFrame) -> DataFrame:
@@ -52,73 +34,44 @@ def summarize(days: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-          max_files_per_trigger: int | None = None, compact_every: int = 16):
-    """Start (or resume) the job; it stops once the files now present are processed.
-
-    Both tables write a snapshot every `compact_every` batches.
-    """
-    days = KeyedTable(spark, f"{table_dir}/_days", ["customer_id", "txn_date"], DAY_SCHEMA,
-                      bucket_by=["customer_id"], compact_every=compact_every)
-    balances = KeyedTable(spark, table_dir, ["customer_id"], OUTPUT_SCHEMA,
-                          compact_every=compact_every)
-    txns = table_stream(spark, source, "customer_transactions", max_files_per_trigger)
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        if balances.is_committed(batch_id):
-            return
-        # The batch's day totals feed several reads and writes; keep them
-        # instead of re-reading the new files for each.
-        fresh = day_totals(batch).persist()
-        changed = fresh.select("customer_id").distinct().persist()
-        history = None
-        try:
-            if days.is_committed(batch_id):
-                # A replay after the day table committed: it already holds this batch.
-                history = days.read(changed).persist()
-            else:
-                # Every stored day of the changed customers plus this batch's
-                # totals: read once, used for the day table and the summaries.
-                stored = days.read(changed)
-                history = stored.unionByName(fresh).groupBy("customer_id", "txn_date").agg(
-                    F.sum("amt").cast("long").alias("amt"),
-                    F.sum("n").cast("long").alias("n")).persist()
-                touched = history.join(fresh.select("customer_id", "txn_date"),
-                                       ["customer_id", "txn_date"], "left_semi")
-                days.commit(batch_id, touched, fresh)
-            balances.commit(batch_id, summarize(history), changed)
-        finally:
-            if history is not None:
-                history.unpersist()
-            changed.unpersist()
-            fresh.unpersist()
-
-    return (txns.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True).start())
+          max_files_per_trigger: int | None = None):
+    """Start (or resume) the job; it stops once the files now present are processed."""
+    session = spark.newSession()  # the state store is chosen for this job alone
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    txns = table_stream(session, source, "customer_transactions", max_files_per_trigger)
+    days = daily_totals(txns, "customer_id", "txn_date",
+                        signed_amount(F.col("txn_type"), F.col("txn_amount")))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(table_dir)
+
+    return (days.writeStream.outputMode("update").foreachBatch(append)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_balances(spark: SparkSession, table_dir: str) -> DataFrame:
-    return KeyedTable(spark, table_dir, ["customer_id"], OUTPUT_SCHEMA).read()
+    """The current balance of every customer."""
+    versions = spark.read.schema(DAY_SCHEMA).parquet(table_dir)
+    days = versions.groupBy("customer_id", "txn_date").agg(F.max_by("amt", "n").alias("amt"), F.max("n").alias("n"))
+    return summarize(days)
 
 
 def run_live_balances(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the whole transaction table through the job and return the balance table."""
+    """Stream the whole transaction table through the job and return the balances."""
     folder = new_run_dir(spark, "bank-live")
-    query = start(spark, table_path(base_dir, "customer_transactions"), f"{folder}/balances",
-                  f"{folder}/checkpoint")
-    query.awaitTermination()
-    return read_balances(spark, f"{folder}/balances")
+    start(spark, table_path(base_dir, "customer_transactions"), f"{folder}/days",
+          f"{folder}/checkpoint").awaitTermination()
+    return read_balances(spark, f"{folder}/days")
 
 
 LIVE_BALANCES_SQL = """
-WITH sa AS (SELECT customer_id, txn_date,
-                   COALESCE(CASE WHEN txn_type = 'deposit' THEN txn_amount
-                                 WHEN txn_type IN ('purchase', 'withdrawal') THEN -txn_amount
-                                 ELSE 0 END, 0) AS amt
-            FROM customer_transactions),
-rb AS (SELECT *, SUM(amt) OVER (PARTITION BY customer_id ORDER BY txn_date
-                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
-       FROM sa)
-SELECT customer_id, SUM(amt)::BIGINT AS balance, COUNT(*)::BIGINT AS txn_count,
-       MAX(txn_date) AS last_txn_date, MAX(running)::BIGINT AS peak_balance
-FROM rb GROUP BY customer_id
+WITH day AS (SELECT customer_id, txn_date, COUNT(*) AS n,
+                    SUM(CASE txn_type WHEN 'deposit' THEN coalesce(txn_amount, 0)
+                                      WHEN 'purchase' THEN -coalesce(txn_amount, 0)
+                                      WHEN 'withdrawal' THEN -coalesce(txn_amount, 0) ELSE 0 END) AS amt
+             FROM customer_transactions GROUP BY ALL),
+run AS (SELECT *, SUM(amt) OVER (PARTITION BY customer_id ORDER BY txn_date) AS close FROM day)
+SELECT customer_id, SUM(amt)::BIGINT AS balance, SUM(n)::BIGINT AS txn_count,
+       MAX(txn_date) AS last_txn_date, MAX(close)::BIGINT AS peak_balance
+FROM run GROUP BY customer_id
 """

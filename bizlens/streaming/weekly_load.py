@@ -4,7 +4,9 @@ Two native streaming queries read the same feed folder: one appends the
 cleaned rows to the clean table (partitioned by calendar_year), the other
 sets aside rows whose week date does not parse, with a reason.  Spark's
 file sink commits each micro-batch once through its metadata log, so a
-restart from the checkpoints loads every input row exactly once.
+restart from the checkpoints loads every input row exactly once.  That log
+would make a new checkpoint skip its first batches, so one is refused for a
+table that has rows already.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 
 from bizlens.plans.mart import (CLEAN_COLUMNS, CLEAN_SALES_SQL, DATE_FORMAT, clean_sales,
                                 parse_week_date)
-from bizlens.session import new_run_dir
+from bizlens.session import new_run_dir, path_exists
+from bizlens.sources.schemas import SCHEMAS
 from bizlens.sources.tables import table_path
 from bizlens.streaming.sources import table_stream
 
@@ -22,6 +25,9 @@ from bizlens.streaming.sources import table_stream
 def start(spark: SparkSession, source: str, table_dir: str, quarantine_dir: str,
           checkpoint: str, date_format: str = DATE_FORMAT, max_files_per_trigger: int | None = None):
     """Start (or resume) both queries; they stop once the files now present are loaded."""
+    for folder, name in ((table_dir, "clean"), (quarantine_dir, "quarantine")):
+        if path_exists(spark, f"{folder}/_spark_metadata") and not path_exists(spark, f"{checkpoint}/{name}/offsets"):
+            raise ValueError(f"{folder} was loaded with another checkpoint; resume with that one or load a new table")
     raw = table_stream(spark, source, "weekly_sales", max_files_per_trigger)
     parsed = parse_week_date(F.col("week_date"), date_format).isNotNull()
     clean = clean_sales(raw.filter(parsed), date_format)
@@ -35,7 +41,8 @@ def start(spark: SparkSession, source: str, table_dir: str, quarantine_dir: str,
 
 
 def read_clean(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*CLEAN_COLUMNS)
+    schema = clean_sales(spark.createDataFrame([], SCHEMAS["weekly_sales"])).schema
+    return spark.read.schema(schema).parquet(table_dir).select(*CLEAN_COLUMNS)
 
 
 def run_weekly_load(spark: SparkSession, base_dir: str) -> DataFrame:

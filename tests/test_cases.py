@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import monthly_chain
-from bizlens.operators.lists import catalog_map
 from bizlens.plans import bank, delivery, loyalty, mart, subs
 from bizlens.sources.schemas import SCHEMAS
 
@@ -31,49 +30,68 @@ def rows_of(df, *cols):
 
 @pytest.fixture
 def diner(spark):
-    menu = frame(spark, "diner_menu", [(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)])
+    menu = frame(spark, "diner_menu", [(31, "sushi", 7), (32, "lentil soup", 5), (33, "fig tart", 9)])
     sales = frame(spark, "diner_sales", [
-        ("A", D("2021-01-01"), 1), ("A", D("2021-01-01"), 1),   # identical rows on day one
-        ("A", D("2021-01-07"), 2),                              # on the join date
-        ("A", D("2021-01-06"), 3),                              # the day before joining
-        ("A", D("2021-01-13"), 2),                              # join + 6: promotion
-        ("A", D("2021-01-14"), 2),                              # join + 7: ordinary
-        ("B", D("2021-01-02"), 2),                              # never joins
-        ("b", D("2021-01-02"), 3),                              # lower case: another diner
+        ("Noor", D("2021-01-03"), 31), ("Noor", D("2021-01-03"), 31),   # identical rows
+        ("Noor", D("2021-01-11"), 33),                                  # the day before joining
+        ("Noor", D("2021-01-12"), 32),                                  # on the join date
+        ("Noor", D("2021-01-18"), 32),                                  # join + 6: promotion
+        ("Noor", D("2021-01-19"), 32),                                  # join + 7: ordinary
+        ("Noor", D("2021-01-19"), 99),                                  # not on the menu
+        ("Ilse", D("2021-01-05"), 32),                                  # never joins
+        ("ilse", D("2021-01-05"), 33),                                  # lower case: another diner
     ])
-    members = frame(spark, "diner_members", [("A", D("2021-01-07")), ("A", D("2021-02-01")),
-                                             ("A", None)])
+    members = frame(spark, "diner_members", [("Noor", D("2021-01-12")), ("Noor", D("2021-02-20")),
+                                             ("Noor", None)])
     return sales, menu, members
 
 
 def test_identical_sales_count_twice_but_list_once(diner):
     sales, menu, _ = diner
     spend = dict(rows_of(loyalty.total_spend(sales, menu), "customer_id", "amount_spent"))
-    assert spend == {"A": 10 + 10 + 15 + 12 + 15 + 15, "B": 15, "b": 12}
+    assert spend == {"Noor": 7 + 7 + 9 + 5 + 5 + 5, "Ilse": 5, "ilse": 9}
     first = rows_of(loyalty.first_items(sales, menu), "customer_id", "product_id")
-    assert first == [("A", 1), ("B", 2), ("b", 3)]
+    assert first == [("Ilse", 32), ("Noor", 31), ("ilse", 33)]
 
 
 def test_join_date_sale_is_first_after_and_flagged(diner):
     sales, menu, members = diner
     after = rows_of(loyalty.first_after_join(sales, menu, members), "customer_id", "order_date")
-    assert after == [("A", D("2021-01-07"))]
+    assert after == [("Noor", D("2021-01-12"))]
     before = rows_of(loyalty.last_before_join(sales, menu, members), "customer_id", "order_date")
-    assert before == [("A", D("2021-01-06"))]
-    pre = rows_of(loyalty.pre_join_spend(sales, menu, members), "customer_id", "total_items")
-    assert pre == [("A", 3)]
+    assert before == [("Noor", D("2021-01-11"))]
+    pre = rows_of(loyalty.pre_join_spend(sales, menu, members), "customer_id", "total_items", "total_spent")
+    assert pre == [("Noor", 3, 23)]
     flags = rows_of(loyalty.member_ranking(sales, menu, members),
                     "customer_id", "order_date", "member", "ranking")
-    assert ("A", D("2021-01-07"), "Y", 1) in flags and ("A", D("2021-01-14"), "Y", 3) in flags
-    assert ("B", D("2021-01-02"), "N", None) in flags
+    assert flags == [
+        ("Ilse", D("2021-01-05"), "N", None), ("Noor", D("2021-01-03"), "N", None),
+        ("Noor", D("2021-01-03"), "N", None), ("Noor", D("2021-01-11"), "N", None),
+        ("Noor", D("2021-01-12"), "Y", 1), ("Noor", D("2021-01-18"), "Y", 2),
+        ("Noor", D("2021-01-19"), "Y", 3), ("ilse", D("2021-01-05"), "N", None)]
 
 
-def test_promotion_week_points_do_not_stack(diner):
+def test_repeated_sales_on_the_nearest_day_all_appear(spark, diner):
+    sales, menu, _ = diner
+    joined = frame(spark, "diner_members", [("Noor", D("2021-01-05"))])
+    before = rows_of(loyalty.last_before_join(sales, menu, joined), "order_date", "product_name")
+    assert before == [(D("2021-01-03"), "sushi")] * 2
+
+
+def test_points(diner):
     sales, menu, members = diner
-    pts = dict(rows_of(loyalty.promo_points(sales, menu, members), "customer_id", "points"))
-    # sushi x2 (20/unit), ramen the day before (10), curry on join day and +6 (20), +7 (10)
-    assert pts == {"A": 200 + 200 + 120 + 300 + 300 + 150}
-    assert "B" not in pts
+    assert dict(rows_of(loyalty.points(sales, menu), "customer_id", "points")) == {
+        "Noor": 2 * 140 + 90 + 3 * 50, "Ilse": 50, "ilse": 90}
+    # Sushi earns 20 a unit anyway, the tart the day before joining 10, soup in the first week 20.
+    assert rows_of(loyalty.promo_points(sales, menu, members), "customer_id", "points") == [
+        ("Noor", 2 * 140 + 90 + 2 * 100 + 50)]
+
+
+def test_dishes_ordered_together(diner):
+    sales, menu, _ = diner
+    pairs = loyalty.item_pairs(sales, menu).collect()
+    # Soup and the unlisted dish share one of seven visits; they have four and one of their own.
+    assert [tuple(r) for r in pairs] == [(32, "lentil soup", 99, None, 1, 4, 1, 7 / 4)]
 
 
 # ---------------------------------------------------------------- delivery
@@ -109,11 +127,43 @@ def _line(order, pizza, excl=None, extras=None, hour=12, day="2020-01-01", cust=
     return (order, cust, pizza, excl, extras, dt.datetime.fromisoformat(f"{day} {hour:02d}:00:00"))
 
 
-def test_catalog_map_refuses_a_large_table(spark):
-    toppings = frame(spark, "pizza_toppings", [(1, "Bacon"), (2, "Beef"), (3, "Cheese")])
-    assert catalog_map(toppings, "topping_id", "topping_name", max_rows=3).count() == 1
-    with pytest.raises(ValueError):
-        catalog_map(toppings, "topping_id", "topping_name", max_rows=2)
+def test_a_catalog_may_be_large(spark, pizzas):
+    recipes, _ = pizzas
+    toppings = spark.range(1, 10_002).selectExpr("int(id) AS topping_id", "'t' || id AS topping_name")
+    lines = delivery.clean_lines(frame(spark, "customer_orders", [
+        _line(1, 1, extras="10001, 0,3"), _line(1, 1, excl="x"), _line(2, 2, excl="4,3")]))
+    labels = rows_of(delivery.line_labels(lines, recipes, toppings), "description")
+    assert labels == [("Meaty",), ("Meaty - Extra t10001, t3",), ("Veg - Exclude t4, t3",)]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_lines_without_extras_cost_no_extra(spark, pizzas, ansi):
+    recipes, _ = pizzas
+    runs = delivery.clean_runs(frame(spark, "runner_orders", [
+        (1, 1, "2020-01-01 12:10:00", "8km", "20", None, None)]))
+    lines = delivery.clean_lines(frame(spark, "customer_orders", [_line(1, 1), _line(1, 2, extras="1, 4")]))
+    was = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        assert delivery.revenue_with_extras(lines, runs, recipes).first()["revenue"] == 12 + 10 + 2
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", was)
+
+
+def test_order_exceptions(spark):
+    lines = delivery.clean_lines(frame(spark, "customer_orders", [
+        _line(1, 1), _line(2, 1), _line(2, 1, cust=8), _line(3, 1), _line(5, 1)]))
+    at = "2020-01-01 12:10:00"
+    runs = delivery.clean_runs(frame(spark, "runner_orders", [
+        (2, 1, at, "8km", "20", None, None), (2, 1, at, "8km", "0", "", None),
+        (3, 1, "2020-01-01 11:59:59", "1", "2", None, 5), (4, 1, "null", "", "", "Closed", 3),
+        (5, 1, at, "1", "2", None, 5)]))
+    found = rows_of(delivery.order_exceptions(lines, runs), "order_id", "issue", "line_count", "run_count")
+    assert found == [(1, "no run", 1, 0), (2, "missing measure", 2, 2), (2, "mixed lines", 2, 2),
+                     (2, "several runs", 2, 2), (3, "early pickup", 1, 1), (4, "no lines", 0, 1),
+                     (4, "rated cancellation", 0, 1)]
+    largest = delivery.largest_order(lines, runs).first()
+    assert (largest["order_id"], largest["item_count"]) == (2, 4)
 
 
 def test_ingredient_lists(spark, pizzas):
@@ -209,6 +259,54 @@ def test_downgrade_year_and_annual_buckets(spark):
     assert buckets == [("1 - 30 days", 2), ("31 - 60 days", 1)]
 
 
+def plain_ledger(log):
+    """The ledger of one customer's plan changes, one payment at a time."""
+    end, prices, paid = D("2020-12-31"), {1: "9.90", 2: "19.90", 3: "199.00"}, []
+    log = sorted((d, p) for p, d in log if p is not None and d is not None and d <= end)
+    for k, (day, plan) in enumerate(log):
+        until = log[k + 1][0] if k + 1 < len(log) else end
+        while plan in prices and day < until:
+            soon = bool(paid) and paid[-1][0] == 1 and plan > 1 and (day - paid[-1][1]).days < 30
+            paid.append((plan, day, Decimal(prices[plan]) - (Decimal("9.90") if soon else 0)))
+            year, month = divmod(day.year * 12 + day.month, 12)
+            last = (dt.date(year + (month == 11), (month + 1) % 12 + 1, 1) - dt.timedelta(1)).day
+            day = dt.date(year, month + 1, min(day.day, last))
+    return paid
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ledger_equals_a_walk_through_each_log(spark, data_root, folder):
+    table = subs.load(spark, f"{data_root}/{folder}")
+    logs, ledger = {}, {}
+    for r in table.collect():
+        logs.setdefault(r.customer_id, []).append((r.plan_id, r.start_date))
+    for r in subs.payments(table).orderBy("customer_id", "payment_order").collect():
+        ledger.setdefault(r.customer_id, []).append((r.plan_id, r.payment_date, r.amount))
+    assert ledger == {k: paid for k, log in logs.items() if (paid := plain_ledger(log))}
+    for r in subs.customer_lifecycle(table).collect():
+        paid = ledger.get(r.customer_id, [])
+        assert (r.payments, r.total_paid) == (len(paid), sum((a for *_, a in paid), Decimal(0)))
+        assert r.churned == any(p == 4 for p, _ in logs[r.customer_id])
+
+
+def test_retention_and_recurring_revenue(spark):
+    log = frame(spark, "subscriptions", [
+        (1, 0, D("2020-01-31")), (1, 1, D("2020-02-07")), (1, 3, D("2020-05-01")), (1, 3, D("2020-05-01")),
+        (2, 0, D("2020-01-02")), (2, 2, D("2020-01-09")), (2, 4, D("2020-02-02")), (2, 2, None),
+        (3, 2, D("2020-05-05")), (3, 1, D("2020-05-05")), (3, 1, D("2020-06-20")), (4, 0, D("2020-04-30"))])
+    kept = [tuple(r) for r in subs.cohort_retention(log).orderBy("trial_month").collect()]
+    # Customer 1's mark after a month is 29 February; after six months the log has ended.
+    assert kept == [(D("2020-01-01"), 2, 1, 50.0, 1, 50.0, None, None),
+                    (D("2020-04-01"), 1, 0, 0.0, None, None, None, None)]
+    moves = [tuple(map(str, r)) for r in subs.recurring_revenue(log).orderBy("month_start").collect()]
+    assert moves == [
+        ("2020-01-01", "0.00", "238.80", "0.00", "0.00", "0.00", "238.80"),
+        ("2020-02-01", "238.80", "118.80", "0.00", "0.00", "238.80", "118.80"),
+        ("2020-04-01", "118.80", "0.00", "0.00", "0.00", "0.00", "118.80"),
+        ("2020-05-01", "118.80", "238.80", "80.20", "0.00", "0.00", "437.80"),
+        ("2020-06-01", "437.80", "0.00", "0.00", "120.00", "0.00", "317.80")]
+
+
 # ---------------------------------------------------------------- bank
 
 def test_interval_lengths(spark):
@@ -273,6 +371,54 @@ def test_trailing_frame_is_31_calendar_days(spark):
     assert got == {D("2020-01-01"): 87.5, D("2020-03-01"): 10.0}
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_trailing_mean_of_ten_billion_rows_a_day(spark, ansi):
+    totals = spark.createDataFrame(
+        [(1, D("2020-01-01"), 5 * 10**10, 10**10), (1, D("2020-01-02"), 2 * 10**10, 10**10), (2, D("2020-01-02"), 1, 3)],
+        "customer_id long, txn_date date, amt long, n long")
+    was = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        # Trailing means are 5 and 3.5 for customer 1, a third for customer 2.
+        assert bank.trailing_allocation(totals).first()["mb_needed"] == 4.6
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", was)
+
+
+def test_region_activity(spark):
+    txns = frame(spark, "customer_transactions", [
+        _txn(1, "2020-01-05", "deposit", 10), _txn(1, "2020-01-05", "deposit", 10), _txn(1, "2020-01-20", "withdrawal", 4),
+        _txn(1, "2020-02-01", "refund", 9), _txn(2, "2020-01-07", "deposit", None), _txn(3, "2020-01-07", "deposit", 5)])
+    nodes = frame(spark, "customer_nodes", [
+        (1, 2, 1, D("2020-01-01"), D("2020-01-19")), (1, 3, 1, D("2020-01-20"), None), (1, 4, 1, D("2020-01-20"), None),
+        (2, 2, 1, D("2020-01-07"), D("2020-01-07")), (3, 2, 1, D("2020-01-08"), D("9999-12-31"))])
+    found = rows_of(bank.region_activity(txns, nodes), "txn_month", "region_id", "customers", "deposits", "withdrawals")
+    assert found == [(D("2020-01-01"), None, 1, 5, 0), (D("2020-01-01"), 2, 2, 20, 0), (D("2020-01-01"), 3, 1, 0, 4),
+                     (D("2020-02-01"), 3, 1, 0, 0)]
+
+
+def test_overdraft_spells(spark):
+    txns = frame(spark, "customer_transactions", [
+        _txn(1, "2020-01-01", "purchase", 5), _txn(1, "2020-01-03", "purchase", 2), _txn(1, "2020-01-10", "deposit", 7),
+        _txn(1, "2020-01-12", "purchase", 9), _txn(1, "2020-01-12", "deposit", 9), _txn(1, "2020-02-01", "purchase", 1),
+        _txn(2, "2020-01-01", "deposit", 5)])
+    assert rows_of(bank.overdraft_spells(txns), "customer_id", "start_date", "end_date", "days", "lowest_balance") == [
+        (1, D("2020-01-01"), D("2020-01-10"), 9, -7), (1, D("2020-02-01"), None, None, -1)]
+
+
+def test_growth_and_daily_balances(spark):
+    txns = frame(spark, "customer_transactions", [
+        _txn(1, "2020-01-02", "deposit", 100), _txn(1, "2020-02-02", "deposit", 5),      # +5 %: no growth
+        _txn(2, "2020-01-02", "deposit", 100), _txn(2, "2020-02-02", "deposit", 6),      # +6 %
+        _txn(3, "2020-01-02", "purchase", 10), _txn(3, "2020-02-02", "deposit", 90)])    # from below zero
+    growth = bank.balance_growth(txns).first()
+    assert (growth["customers"], growth["percentage"]) == (1, 33.3)
+    days = {(r.customer_id, r.day): (r.day_amount, r.balance) for r in bank.daily_balances(txns).collect()}
+    assert len(days) == 3 * 121
+    assert days[1, D("2020-01-01")] == (0, 0) and days[1, D("2020-02-02")] == (5, 105)
+    assert days[3, D("2020-02-01")] == (0, -10) and days[3, D("2020-04-30")] == (0, 80)
+
+
 def test_interest_on_a_30_day_month(spark):
     txns = frame(spark, "customer_transactions", [_txn(1, "2020-04-01", "deposit", 365)])
     simple = dict(rows_of(bank.simple_interest(txns), "txn_month", "mb_needed"))
@@ -307,3 +453,23 @@ def test_weekly_sales_rules(spark):
     four = mart.impact(clean.filter(F.col("platform") == "Retail")).first()
     assert (four["sales_before"], four["sales_after"], four["difference"]) == (
         "$1,000.00", "$0.00", "-$1,000.00")
+
+
+def test_shares_and_impacts_of_very_large_sales(spark):
+    big = 10**18
+    raw = frame(spark, "weekly_sales", [
+        ("15/6/20", "ASIA", "Retail", "C1", "New", 1, 4 * big), ("22/6/20", "ASIA", "Shopify", "F1", "New", 1, big)])
+    clean = mart.clean_sales(raw)
+    share = mart.platform_share(clean).first()
+    assert (share["retail_pct"], share["shopify_pct"]) == (80.0, 20.0)
+    by_year = mart.impact_by_year(clean).first()
+    assert (by_year["difference"], by_year["percentage"]) == ("-$3,000,000,000,000,000,000.00", -75.0)
+    assert {r.percentage for r in mart.retail_contribution(clean).collect()} == {100.0}
+
+
+def test_extended_catalog(spark):
+    recipes = frame(spark, "pizza_recipes", [(1, "Plain", "2, 2,77"), (4, "Bare", None)])
+    toppings = frame(spark, "pizza_toppings", [(2, "Leek"), (3, "Chard")])
+    catalog, bridge = delivery.extend_catalog(recipes, toppings, "Both")
+    assert rows_of(catalog, "pizza_id", "pizza_name") == [(1, "Plain"), (4, "Bare"), (5, "Both")]
+    assert rows_of(bridge, "pizza_id", "topping_id") == [(1, 2), (5, 2), (5, 3)]

@@ -6,16 +6,27 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from bizlens.plans import subs
 from bizlens.streaming import incremental_payments, live_balances, weekly_load
 from tests.compare import compare
 
 BATCH_JOBS = [
     (live_balances.run_live_balances, live_balances.LIVE_BALANCES_SQL),
     (weekly_load.run_weekly_load, weekly_load.WEEKLY_LOAD_SQL),
-    (incremental_payments.run_payments_incremental, incremental_payments.PAYMENTS_INCREMENTAL_SQL),
 ]
 
 
+def rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_whole_ledger(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    assert rows(incremental_payments.run_payments_incremental(spark, base)) == rows(
+        subs.payments(subs.load(spark, base)))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", BATCH_JOBS, ids=[j[0].__name__ for j in BATCH_JOBS])
 def test_whole_table(spark, data_root, folder, job, sql):
@@ -48,7 +59,11 @@ def test_live_balances_resume(spark, data_root):
         _arrive(spark, folder, landing, i)
         # Each run stops after the files present; the next run resumes from the checkpoint.
         live_balances.start(spark, landing, f"{work}/table", f"{work}/ck",
-                            max_files_per_trigger=1, compact_every=2).awaitTermination()
+                            max_files_per_trigger=1).awaitTermination()
+    compare(live_balances.read_balances(spark, f"{work}/table"), base,
+            live_balances.LIVE_BALANCES_SQL)
+    # A new checkpoint on the same table counts everything again and changes nothing.
+    live_balances.start(spark, landing, f"{work}/table", f"{work}/ck2").awaitTermination()
     compare(live_balances.read_balances(spark, f"{work}/table"), base,
             live_balances.LIVE_BALANCES_SQL)
 
@@ -61,13 +76,13 @@ def test_ledger_resume_and_replay(spark, data_root):
     for i, folder in enumerate(staged):
         _arrive(spark, folder, landing, i)
         incremental_payments.start(spark, landing, f"{work}/ledger", f"{work}/history",
-                                   f"{work}/ck", max_files_per_trigger=1,
-                                   compact_every=2).awaitTermination()
-    # A second pass over the same checkpoint finds nothing new and changes nothing.
-    incremental_payments.start(spark, landing, f"{work}/ledger", f"{work}/history",
-                               f"{work}/ck").awaitTermination()
-    compare(incremental_payments.read_ledger(spark, f"{work}/ledger"), base,
-            incremental_payments.PAYMENTS_INCREMENTAL_SQL)
+                                   f"{work}/ck", max_files_per_trigger=1).awaitTermination()
+    # Neither a second pass nor a new checkpoint changes anything.
+    for checkpoint in ("ck", "ck2"):
+        incremental_payments.start(spark, landing, f"{work}/ledger", f"{work}/history",
+                                   f"{work}/{checkpoint}").awaitTermination()
+    ledger = incremental_payments.read_ledger(spark, f"{work}/ledger")
+    assert rows(ledger) == rows(subs.payments(subs.load(spark, base)))
 
 
 def test_weekly_load_quarantine_and_resume(spark, data_root):
@@ -89,4 +104,6 @@ def test_weekly_load_quarantine_and_resume(spark, data_root):
             q.awaitTermination()
     compare(weekly_load.read_clean(spark, f"{work}/clean"), base, weekly_load.WEEKLY_LOAD_SQL)
     assert spark.read.parquet(f"{work}/quarantine").count() == 2
+    with pytest.raises(ValueError):
+        weekly_load.start(spark, landing, f"{work}/clean", f"{work}/quarantine", f"{work}/ck2")
     assert os.path.isdir(f"{work}/clean/_spark_metadata")
