@@ -259,6 +259,7 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], spec: str, text: int, chars
     words = vocabulary(spec)
     for block in text_blocks(batches, text, chars):
         yield block, *words.encode([t or "" for t in block.column(text).to_pylist()])
+    words.forget_rare()  # the next task of this process finds the common words
 
 
 def encode_documents(docs: DataFrame, spec: str, id_col: str = "doc_id",

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm.tables import ascii_lower, read_corpus, save
+from bizlens.llm.tables import ascii_lower, read_corpus, save, split_by_key
 
 RUN_BITS = 33  # monotonically_increasing_id() holds the partition number above these bits
 
@@ -76,13 +76,14 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           keep: str = "largest") -> DataFrame:
     """The documents that stay, with all their columns."""
     verdicts = save(find_exact_duplicates(docs, id_col, text_col, keep), "duplicates")
-    # A row goes if none of its (identifier, text) pair stays.  Pairs that
-    # repeat as a whole stay once; only those rows need a shuffle of texts.
+    # A row goes if none of its (identifier, text) pair stays; pairs that repeat
+    # as a whole stay once.  Documents without such a pair are not shuffled.
     pairs = (verdicts.where("group_size > 1").groupBy("doc_id", "text_sha256")
              .agg(F.max("kept").alias("stays"), F.count(F.lit(1)).alias("rows"))
              .where("NOT stays OR rows > 1"))
     pairs = save(pairs, "duplicate-pairs").select(
         F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"), "stays")
+    docs, untouched = split_by_key(docs, id_col, pairs.select(F.col("_id").alias(id_col)))
     names = docs.columns
     text = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_doc"),
@@ -92,7 +93,7 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     single = keyed.join(pairs, same, "left_anti")
     repeated = (keyed.join(pairs.where("stays"), same, "left_semi")
                      .dropDuplicates(["_doc_id", "_doc_sha"]))
-    return single.unionByName(repeated).select("_doc.*")
+    return untouched.unionByName(single.unionByName(repeated).select("_doc.*"))
 
 
 def run_exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

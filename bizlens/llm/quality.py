@@ -37,7 +37,7 @@ WINDOW = 2
 TOKEN = re.compile(r"[^\W_]+|[\W_]+")
 #: Stand for any token without a vector of its own, and for a word said again at once.
 OTHER, AGAIN = "<other>", "<again>"
-BLOCK_WORDS, KEPT_WORDS = 150_000, 300_000
+BLOCK_WORDS, KEPT_WORDS = 150_000, 200_000
 
 
 def index_vector(token: str, dimensions: int = DIMENSIONS) -> np.ndarray:

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from bizlens.llm.bpe import gather, text_blocks
 from bizlens.llm.components import connected_components
 from bizlens.llm.shingles import mix, shingle_sets
-from bizlens.llm.tables import group_arrow, likely_among, map_arrow, read_corpus, save
+from bizlens.llm.tables import group_arrow, map_arrow, read_corpus, save, split_by_key
 
 WIDTH, PERCENT = 5, 80
 #: Sets of one circle that a task compares with as many others at once.
@@ -222,7 +222,8 @@ def find_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PER
     nodes = save(sets.where(f"n_shingles > 0 AND 100 * (n_shingles - single) >= {percent} * n_shingles")
                  .groupBy("node").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("doc_id"),
                                       F.count("*").alias("copies")), "shingle-nodes")
-    wanted = likely_among(docs, "doc_id", nodes).join(nodes.select("doc_id", "node"), "doc_id").select("node", "text")
+    likely, _ = split_by_key(docs, "doc_id", nodes)
+    wanted = likely.join(nodes.select("doc_id", "node"), "doc_id").select("node", "text")
     found = map_arrow(wanted, _read_sets(width), "node long, n long, shingles array<long>")
     ordered = save(order_sets(save(found.dropDuplicates(["node"]), "node-sets")), "ordered-sets")
     components = save(connected_components(link_sets(ordered, percent)), "components")
@@ -243,9 +244,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PER
     Of rows that repeat an identifier, all stay or go together.
     """
     found = find_near_duplicates(docs, width, percent, id_col, text_col)
-    gone = save(found.where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct(),
+    gone = save(found.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct(),
                 "near-copies")
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    likely, others = split_by_key(docs, id_col, gone)
+    return others.unionByName(likely.join(gone, id_col, "left_anti").select(*others.columns))
 
 
 def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -61,12 +61,12 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def likely_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Drop most rows whose `key` isn't in `wanted`, without shuffling rows.
+def split_by_key(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose `key` may be in `wanted`, and those whose key surely isn't, without a shuffle of rows.
 
     `wanted` becomes a bitmap of 2**26 hashed places, at most 8 MB whatever its
-    size, so it can go to every task.  Rows that share a place by chance
-    remain; an exact join has to follow.
+    size, so it can go to every task.  Some rows of the first part only share a
+    place with a wanted key; an exact join has to follow.
     """
     place = F.pmod(F.xxhash64(key), F.lit(1 << 26))
     bitmap = (wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("_part"))
@@ -74,5 +74,6 @@ def likely_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     position = F.bitmap_bit_position(place).cast("int")
     byte = F.conv(F.hex(F.substring("_bits", F.shiftright(position, 3) + 1, F.lit(1))), 16, 10).cast("int")
     is_set = F.call_function("shiftright", byte, position % 8).bitwiseAND(F.lit(1)) == 1
-    return (rows.withColumn("_part", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "_part")
-            .where(is_set).drop("_part", "_bits"))
+    marked = (rows.withColumn("_part", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "_part", "left")
+              .withColumn("_likely", F.coalesce(is_set, F.lit(False))))
+    return tuple(marked.where(test).select(*[f"`{c}`" for c in rows.columns]) for test in ("_likely", "NOT _likely"))
