@@ -23,10 +23,6 @@ def day_of_week_sunday0(col: Column) -> Column:
     return (F.dayofweek(col) - 1).cast("int")
 
 
-def month_start(col: Column) -> Column:
-    return F.trunc(col, "month")
-
-
 def month_starts(first: str, last: str) -> list[dt.date]:
     """Month start dates from the month of `first` to the month of `last`, inclusive."""
     a = dt.date.fromisoformat(first).replace(day=1)
