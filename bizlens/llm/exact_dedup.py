@@ -60,8 +60,9 @@ def merge_runs(digests: DataFrame, n_runs: int, keep: str = "largest",
 def find_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           keep: str = "largest") -> DataFrame:
     """Per document: doc_id, keep_id, group_size, kept, text_sha256."""
-    n_runs = docs.rdd.getNumPartitions()
     digests = save(_digests(docs, id_col, text_col), "digests")
+    last = digests.agg(F.max(F.shiftright("row", RUN_BITS))).first()[0]
+    n_runs = 1 + (last or 0)
     copied = save(merge_runs(digests, n_runs, keep).where("copies > 1"), "digest-groups")
     # Both sides are written tables, so Spark can split the rows of a hot digest.
     return digests.join(copied, ["text_sha256", "n_bytes"], "left").select(
