@@ -7,8 +7,9 @@ import os
 import shutil
 import string
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +38,21 @@ def send_package(application: str, context: SparkContext) -> None:
     context.addPyFile(package_archive())
 
 
+def tidy(function: Callable) -> Callable:
+    """Give Arrow's free memory back after a task: its process waits for later stages."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def map_arrow(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """`mapInArrow` for functions of this package, which executors need not have installed."""
     context = df.sparkSession.sparkContext
     send_package(context.applicationId, context)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(tidy(function), schema)
 
 
 def group_arrow(df: DataFrame, key: str, function: Callable, schema: str) -> DataFrame:
