@@ -223,7 +223,9 @@ class Vocabulary:
             self.forget_rare()
         self.learn(list(set(chunks).difference(self.codes)))
         codes = np.fromiter(map(self.codes.__getitem__, chunks), np.int32, len(chunks))
-        self.met = np.bincount(codes, minlength=len(self.codes)) + np.pad(self.met, (0, len(self.codes) - len(self.met)))
+        met = np.bincount(codes, minlength=len(self.codes))
+        met[:len(self.met)] += self.met
+        self.met = met
         lengths = self.sizes[codes]
         lengths[list(specials)] = 1
         ends = np.cumsum(lengths, dtype=np.int64)
