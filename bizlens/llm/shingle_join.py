@@ -208,9 +208,11 @@ def link_sets(ordered: DataFrame, percent: int = PERCENT) -> DataFrame:
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     tiles = (circles.join(sizes, "hub").withColumn("part", part)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("node", F.xxhash64("hub", F.least("part", "other"), F.greatest("part", "other")).alias("tile")))
+             .select("node", "parts", F.xxhash64("hub", F.least("part", "other"), F.greatest("part", "other")).alias("tile")))
+    # Small circles share a group of about TILE sets; each tile of a large one is a group of its own.
     groups = max(1, circles.count() // TILE)
-    rows = tiles.join(ordered, "node").withColumn("task", F.pmod("tile", F.lit(groups)))
+    task = F.when(F.col("parts") > 1, F.col("tile")).otherwise(F.pmod("tile", F.lit(groups)))
+    rows = tiles.withColumn("task", task).drop("parts").join(ordered, "node")
     return group_arrow(rows, "task", _compare(percent), "a long, b long")
 
 

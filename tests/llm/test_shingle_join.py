@@ -7,7 +7,8 @@ import pytest
 
 from bizlens.llm import shingle_join
 from bizlens.llm.components import connected_components
-from bizlens.llm.shingle_join import drop_near_duplicates, find_near_duplicates
+from bizlens.llm.shingle_join import drop_near_duplicates, find_near_duplicates, link_sets
+from bizlens.llm.tables import group_arrow
 
 
 def shingles(text):
@@ -47,6 +48,20 @@ def test_equals_all_pairs(make_docs, monkeypatch, tile):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == by_all_pairs(texts)
 
 
+def test_large_groups_are_compared_in_bounded_parts(spark, monkeypatch):
+    largest = []
+
+    def group(rows, key, *others):
+        largest.append(rows.groupBy(key).count().agg({"count": "max"}).first()[0])
+        return group_arrow(rows, key, *others)
+
+    monkeypatch.setattr(shingle_join, "TILE", 16)
+    monkeypatch.setattr(shingle_join, "group_arrow", group)
+    sets = spark.range(600).selectExpr("id AS node", "10L AS n", "sequence(1L, 9L) AS shingles")
+    assert link_sets(sets).select("a").distinct().count() == 599
+    assert largest[0] <= 5 * 16
+
+
 def test_odd_rows(make_docs, odd_docs):
     found = find_near_duplicates(odd_docs).collect()
     assert len(found) == odd_docs.count()
