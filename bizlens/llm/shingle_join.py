@@ -34,6 +34,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from bizlens.llm.bpe import gather, text_blocks
 from bizlens.llm.components import connected_components
@@ -219,6 +220,11 @@ def link_sets(ordered: DataFrame, percent: int = PERCENT) -> DataFrame:
 def find_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (smallest identifier reachable by links)."""
+    return _named_sets(docs, width, percent, id_col, text_col).drop("node")
+
+
+def _named_sets(docs: DataFrame, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """Per document: doc_id, n_shingles, component_id and node, the key of its set."""
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = save(describe_sets(docs, width), "shingle-sets")
     nodes = save(sets.where(f"n_shingles > 0 AND 100 * (n_shingles - single) >= {percent} * n_shingles")
@@ -235,7 +241,18 @@ def find_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PER
     return sets.join(named, "node", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))
-        .alias("component_id"))
+        .alias("component_id"), "node")
+
+
+def _add_key(text: int, width: int):
+    """The rows with the key of the set of their text, which is column number `text`."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, text):
+            keys = set_keys(*shingle_sets(block.column(text).to_pylist(), width))
+            yield pa.record_batch([*block.columns, pa.array(keys)], [*block.schema.names, "_set"])
+
+    return add
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
@@ -243,13 +260,15 @@ def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PER
     """The documents that stay, one of each component, with all their columns.
 
     The one with the smallest identifier stays; rows without one stay as well.
-    Of rows that repeat an identifier, all stay or go together.
+    Rows that repeat an identifier are told apart by their sets of shingles.
     """
-    found = find_near_duplicates(docs, width, percent, id_col, text_col)
-    gone = save(found.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct(),
-                "near-copies")
+    found = _named_sets(docs, width, percent, id_col, text_col)
+    gone = save(found.where("doc_id != component_id")
+                .select(F.col("doc_id").alias(id_col), F.col("node").alias("_set")).distinct(), "near-copies")
     likely, others = split_by_key(docs, id_col, gone)
-    return others.unionByName(likely.join(gone, id_col, "left_anti").select(*others.columns))
+    schema = StructType([*likely.schema.fields, StructField("_set", LongType())])
+    keyed = map_arrow(likely, _add_key(docs.columns.index(text_col), width), schema)
+    return others.unionByName(keyed.join(gone, [id_col, "_set"], "left_anti").select(*others.columns))
 
 
 def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

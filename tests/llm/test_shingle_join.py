@@ -77,6 +77,11 @@ def test_one_of_each_group_stays(make_docs):
     assert {r.doc_id for r in kept.collect()} == {2, 3, 9, None}
 
 
+def test_a_repeated_identifier_loses_only_its_copies(make_docs):
+    kept = drop_near_duplicates(make_docs((1, "a b c"), (2, "A b c"), (2, "no copy of it"), (2, None)))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, "a b c"), (2, "no copy of it"), (2, None)}
+
+
 def test_components_of_long_chains(spark):
     pick = random.Random(0)
     chain = pick.sample(range(1000), 200)
