@@ -8,7 +8,8 @@ and appear on at least half of the host's pages.  Paths nest the valid classes
 into the template, whose slots hold what differs from page to page.  The main
 slot is the article if the template has one, else the innermost slot with at
 least half of the text.  Menus, headers, adverts and the like are left out
-wherever they stand.
+wherever they stand, told by their element or a class name.  Names never mark
+the page itself, its main part or an article.
 
 A vector is never written out: the exclusive-or of a hash of (page, count)
 over all pages equals that of another token exactly when the vectors do, up to
@@ -16,7 +17,8 @@ chance.  It is summed up before the shuffle, so a host may have any share of
 all pages.
 
 Defined results: null and empty pages have an empty text.  A page without its
-host's main slot gives its own article, or all its text without one.  Broken
+host's main slot gives its own article, or all its text without one.  If class
+names would leave nothing of a page, only elements tell what is left out.  Broken
 or unclosed markup is read as far as it goes.  Repeated rows give equal texts.
 """
 
@@ -51,18 +53,25 @@ BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption b
 ARTICLE = frozenset(("article", "main"))
 #: Elements, and words in class names, that mark what is not part of an article.
 ASIDE = frozenset("nav header footer aside form menu dialog button".split())
+#: Names such as has-sidebar or no-comments tell what a container holds and not what it is.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|"
+    r"(?:^|\s)(?!(?:has|with|no|without)[_-])(?:\S*[_-])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|"
     r"menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|"
     r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
 
-def read_page(html: str) -> Iterator[tuple[str, str, bool]]:
-    """Events (kind, path or text, whether it is aside from the article).
+#: How something is known to be aside from the article; 0 if it isn't.
+BY_NAME, BY_ELEMENT = 1, 2
+#: Elements that no class name puts aside.
+NEVER_ASIDE = ARTICLE | {"html", "body"}
+
+
+def read_page(html: str) -> Iterator[tuple[str, str, int]]:
+    """Events (kind, path or text, how it is aside from the article).
 
     Kinds: open and close for containers, block where a block of text ends, text.
     """
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, aside
+    stack: list[tuple[str, str, int]] = [("", "", 0)]  # tag, path, aside
     at = 0
     for mark in MARKUP.finditer(html):
         if mark.start() > at:
@@ -72,7 +81,7 @@ def read_page(html: str) -> Iterator[tuple[str, str, bool]]:
         if not tag:
             continue
         if tag in BLOCKS:
-            yield "block", "", False
+            yield "block", "", 0
         elif tag == "br":
             yield "text", " ", stack[-1][2]
         if tag not in CONTAINERS and tag not in ASIDE:
@@ -82,7 +91,7 @@ def read_page(html: str) -> Iterator[tuple[str, str, bool]]:
                 while True:
                     name, path, _ = stack.pop()
                     if name == tag:
-                        yield "close", path, False
+                        yield "close", path, 0
                         break
         elif not mark[4].endswith("/"):
             names = " ".join(a or b or c for a, b, c in NAME.findall(mark[4]))
@@ -90,7 +99,13 @@ def read_page(html: str) -> Iterator[tuple[str, str, bool]]:
             if len(above) > LONG_PATH:  # keeps deeply nested pages from writing out every path
                 above = f"/{zlib.crc32(above.encode()):08x}"
             path = f"{above}/{tag}" + (f".{names}" if names else "")
-            aside = stack[-1][2] or tag in ASIDE or bool(ASIDE_NAMES.search(names))
+            aside = stack[-1][2]
+            if tag in ASIDE:
+                aside = BY_ELEMENT
+            elif tag == "main" and aside == BY_NAME:  # a named container around the main part
+                aside = 0
+            elif not aside and tag not in NEVER_ASIDE and ASIDE_NAMES.search(names):
+                aside = BY_NAME
             stack.append((tag, path, aside))
             yield "open", path, aside
     if at < len(html):
@@ -99,9 +114,15 @@ def read_page(html: str) -> Iterator[tuple[str, str, bool]]:
 
 def extract(html: str | None, main: str | None) -> str:
     """Text of the slot `main`; without it that of the article, else of the page."""
+    return _slot_text(html, main, BY_NAME) or _slot_text(html, None, BY_ELEMENT)
+
+
+def _slot_text(html: str | None, main: str | None, left_out: int) -> str:
+    """The text to extract, without what is aside at the level `left_out` or above."""
     blocks: dict[str, list[list[str]]] = {"main": [[]], "article": [[]], "page": [[]]}
     inside: dict[str, str] = {}  # slots that are open now, by the path that opened them
-    for kind, value, aside in read_page(html or ""):
+    for kind, value, level in read_page(html or ""):
+        aside = level >= left_out
         if kind == "open":
             if value == main:
                 inside.setdefault("main", value)

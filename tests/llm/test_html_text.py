@@ -23,6 +23,14 @@ def test_broken_markup():
     assert extract("<div>" * 3000 + "deep", None) == "deep"
 
 
+def test_names_of_outer_containers_drop_no_text():
+    for body in ("<body class='has-sidebar'><p>text", "<body class='custom-header-image'><article class='share'>text",
+                 "<body><a>Skip</a><div class='sidebar-wrap'><main id='nav-target'>text</main></div>",
+                 "<div class='page no-comments'><p>text</p><div class='left-sidebar'>links</div></div>",
+                 "<div class='sidebar-layout'><nav>Home</nav><p>text</p><footer>us</footer></div>"):
+        assert extract(f"<html>{body}", None) == "text"
+
+
 def test_template_finds_the_slot_without_an_article(spark):
     page = PAGE.replace("{wrap}", "post")
     rows = [(k, "http://a.com/", page.replace("One", f"One {k}") + "<div class='x'>tail</div>", "clash")
