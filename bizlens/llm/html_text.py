@@ -36,10 +36,14 @@ from pyspark.sql import functions as F
 from bizlens.llm.tables import map_arrow, read_corpus, save
 from bizlens.llm.url_reputation import url_parts
 
-#: Comments, elements without readable text, tags and declarations.
+#: Comments, elements without readable text, tags and declarations.  A head ends at the first tag
+#: that can't stand in it, closed or not; its title and scripts are then left out one by one.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(script|style|noscript|template|textarea|select|svg|iframe|head)\b[^>]*+>.*?(?:</\1\s*+>|\Z)
+    |<(script|style|noscript|template|textarea|select|svg|iframe)\b[^>]*+>.*?(?:</\1\s*+>|\Z)
+    |<head\b[^>]*+>(?:[^<]*+(?:<(?!/?(?:head|body|main|article|section|header|nav|div|p|h[1-6]|ul|table)\b)
+        [^<]*+)*+</head\s*+>)?
+    |<title\b[^>]*+>.*?(?:</title\s*+>|(?=</head\b|<body\b)|\Z)
     |<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<[!?/][^>]*+>""", re.S | re.I | re.X)
 NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)

@@ -23,6 +23,13 @@ def test_broken_markup():
     assert extract("<div>" * 3000 + "deep", None) == "deep"
 
 
+def test_head_without_an_end():
+    for head in ("<head><title>T</title><style>p{}</style>", "<head><meta name=a><title>T</title></head>",
+                 "<head><title>T", "<title>T</title>"):
+        assert extract(f"<html>{head}<body><p>text<script>'</head>'</script></body></html>", None) == "text"
+    assert extract("<head><title>T</title><link rel=x><p>text<script>'</head>'</script>more", None) == "textmore"
+
+
 def test_names_of_outer_containers_drop_no_text():
     for body in ("<body class='has-sidebar'><p>text", "<body class='custom-header-image'><article class='share'>text",
                  "<body><a>Skip</a><div class='sidebar-wrap'><main id='nav-target'>text</main></div>",
