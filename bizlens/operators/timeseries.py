@@ -109,3 +109,21 @@ def overlap_days(seg_start: Column, seg_end: Column, lo: dt.date, hi: dt.date) -
 
 def month_bounds(months: Sequence[dt.date]) -> list[tuple[dt.date, dt.date]]:
     return [(m, month_end(m)) for m in months]
+
+
+def running_totals(changes: DataFrame, key: str, at: str, value: str) -> DataFrame:
+    """Add `total`, the running sum of `value` by time, and `next_at`, the time of the key's next row.
+
+    Rows are unique per key and time.  Each (key, day) is summed by itself and starts from what the
+    key's earlier days add up to, so no task holds more than one day of a key.
+    """
+    changes = changes.withColumn("_day", F.to_date(at))
+    by_day = Window.partitionBy(key).orderBy("_day")
+    days = changes.groupBy(key, "_day").agg(F.sum(value).alias("_sum"), F.min(at).alias("_first")).select(
+        key, "_day", (F.sum("_sum").over(by_day) - F.col("_sum")).alias("_before"),
+        F.lead("_first").over(by_day).alias("_next_day"))
+    within = Window.partitionBy(key, "_day").orderBy(at)
+    rows = changes.withColumn("_total", F.sum(value).over(within)).withColumn("_next", F.lead(at).over(within))
+    return rows.join(days, [key, "_day"]).select(
+        key, at, value, (F.col("_total") + F.col("_before")).alias("total"),
+        F.coalesce("_next", "_next_day").alias("next_at"))

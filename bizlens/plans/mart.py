@@ -12,6 +12,8 @@ reports count on the "before" side.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from bizlens.sources import read_table, write_table
 
 DATE_FORMAT = "d/M/yy"  # day-first week dates such as 15/6/20, years 20YY
 CHANGE_YEAR = 2020
+CHANGE_DATE = "2020-06-15"
+ROLLUP = ("region", "platform", "age_band")
 WEEKS_4 = ((21, 24), (25, 28))     # before, after: four weeks each side of the change
 WEEKS_12 = ((13, 24), (25, 36))    # before, after: twelve weeks each side
 DIMENSIONS = ("region", "platform", "age_band", "demographic", "customer_type")
@@ -193,6 +197,75 @@ def weekly_trend(clean: DataFrame) -> DataFrame:
                     pct(change, F.col("prev_sales"), 2).alias("change_pct"))
 
 
+def sales_rollup(clean: DataFrame) -> DataFrame:
+    """Yearly sales at every level of region, platform and age band, subtotals included.
+
+    Rows are first summed to the finest level, so the eight levels are made of few rows.
+    `level` tells a NULL that stands for all values from one that is a value.
+    """
+    finest = clean.groupBy("calendar_year", *ROLLUP).agg(
+        F.sum("sales").alias("sales"), F.sum("transactions").alias("transactions"))
+    kept = [["calendar_year", *some] for n in range(len(ROLLUP) + 1) for some in combinations(ROLLUP, n)]
+    names = F.concat_ws("+", *[F.when(F.grouping(name) == 0, F.lit(name)) for name in ROLLUP])
+    totals = finest.groupingSets(kept, "calendar_year", *ROLLUP).agg(
+        names.alias("level"), F.sum("sales").cast("long").alias("sales"),
+        F.sum("transactions").cast("long").alias("transactions"))
+    return totals.select(
+        "calendar_year", F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"), *ROLLUP,
+        "sales", "transactions", div_round(F.col("sales"), F.col("transactions"), 2).alias("avg_transaction"))
+
+
+def impact_controlled(clean: DataFrame, change: str = CHANGE_DATE, after_days: int = 84) -> DataFrame:
+    """What each region sold after a change, against what the other regions' sales predict.
+
+    The prediction is the least-squares line through the weeks up to the change.  It needs one
+    row per region and week, with 0 for weeks without sales.
+    """
+    weekly = clean.filter(F.col("week_date").isNotNull()).groupBy("region", "week_date").agg(
+        F.coalesce(F.sum("sales"), F.lit(0)).cast("decimal(19,0)").alias("_y"))
+    spark = clean.sparkSession
+    weekly = write_table(weekly, f"{new_run_dir(spark, 'mart')}/region_weeks")
+    # One row holds all weeks, at most as many as the calendar has.
+    weeks = weekly.groupBy("week_date").agg(F.sum("_y").alias("_all")).agg(
+        F.collect_list(F.struct("week_date", "_all")).alias("_weeks"))
+    grid = weekly.select("region").distinct().crossJoin(F.broadcast(weeks)).select("region", F.inline("_weeks"))
+    same = F.col("g.region").eqNullSafe(F.col("w.region")) & (F.col("g.week_date") == F.col("w.week_date"))
+    y = F.coalesce("_y", F.lit(0)).cast("decimal(19,0)")
+    rows = grid.alias("g").join(weekly.alias("w"), same, "left").select(
+        "g.region", "g.week_date", y.alias("y"), (F.col("_all") - y).cast("decimal(19,0)").alias("x"))
+    day = F.lit(change).cast("date")
+    before = F.col("week_date") <= day
+    after = F.col("week_date").between(F.date_add(day, 1), F.date_add(day, after_days))
+    x, y = F.col("x"), F.col("y")
+    sums = rows.filter(before).groupBy(F.col("region").alias("_region")).agg(
+        F.count(F.lit(1)).cast("decimal(9,0)").alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
+        F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"))
+    # Both differences are exact, so sales that never vary give 0 and no line.
+    spread, shared = F.expr("n * sxx - sx * sx"), F.expr("n * sxy - sx * sy")
+    slope = F.when(spread != 0, shared.cast("double") / spread.cast("double"))
+    lines = sums.select("_region", slope.alias("b"), (F.col("sx").cast("double") / F.col("n")).alias("mx"),
+                        (F.col("sy").cast("double") / F.col("n")).alias("my"))
+    fitted = rows.join(F.broadcast(lines), F.col("region").eqNullSafe(F.col("_region")), "left").withColumn(
+        "line", F.col("my") + F.col("b") * (x.cast("double") - F.col("mx")))
+    miss = y.cast("double") - F.col("line")
+    result = fitted.groupBy("region").agg(
+        F.coalesce(F.sum(F.when(after, y)), F.lit(0)).cast("long").alias("actual_sales"),
+        F.when(F.max("b").isNotNull(), F.coalesce(F.sum(F.when(after, F.col("line"))), F.lit(0.0))).alias("expected_sales"),
+        F.sqrt(F.avg(F.when(before, miss * miss))).alias("weekly_error"))
+    effect = F.col("actual_sales") - F.col("expected_sales")
+    return result.select("region", "actual_sales", "expected_sales", effect.alias("effect"),
+                         F.try_divide(100 * effect, F.col("expected_sales")).alias("effect_pct"), "weekly_error")
+
+
+def run_sales_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the table of yearly totals at every level and return it."""
+    return write_table(sales_rollup(_clean(spark, base_dir)), f"{new_run_dir(spark, 'mart')}/sales_rollup")
+
+
+def run_impact_controlled(spark: SparkSession, base_dir: str) -> DataFrame:
+    return impact_controlled(_clean(spark, base_dir))
+
+
 def run_clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the clean weekly sales table partitioned by year and return it."""
     clean = clean_sales(load(spark, base_dir))

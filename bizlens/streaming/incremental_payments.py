@@ -18,6 +18,7 @@ from bizlens.plans.subs import PAYMENT_COLUMNS, payments
 from bizlens.session import new_run_dir
 from bizlens.sources.schemas import SCHEMAS
 from bizlens.sources.tables import table_path
+from bizlens.streaming.history import append_history, read_history
 from bizlens.streaming.sources import table_stream
 
 K = "customer_id"
@@ -30,9 +31,8 @@ def start(spark: SparkSession, source: str, ledger_dir: str, history_dir: str, c
     """Start (or resume) the job; it stops once the files now present are processed."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(history_dir)
-        history = batch.sparkSession.read.schema(SCHEMAS["subscriptions"]).parquet(history_dir)
-        rows = history.join(batch.select(K).distinct(), K, "left_semi").distinct()
+        append_history(batch, history_dir, K)
+        rows = read_history(batch, history_dir, K, SCHEMAS["subscriptions"]).distinct()
         versions = rows.groupBy(K).agg(F.count(F.lit(1)).alias("changes"))
         # A customer without payments gets one row without a payment, which outdates earlier ones.
         (versions.join(payments(rows), K, "left").select(*PAYMENT_COLUMNS, "changes")

@@ -1,5 +1,6 @@
 """Streaming jobs: whole-table runs and stop/restart runs against the batch SQL."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bizlens.plans import subs
-from bizlens.streaming import incremental_payments, live_balances, weekly_load
+from bizlens.sources.schemas import SCHEMAS
+from bizlens.streaming import activity_bursts, incremental_payments, live_balances, weekly_load
 from tests.compare import compare
 
 BATCH_JOBS = [
@@ -16,14 +18,14 @@ BATCH_JOBS = [
 ]
 
 
-def rows(df):
+def rows_in(df):
     return sorted(tuple(r) for r in df.collect())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_whole_ledger(spark, data_root, folder):
     base = f"{data_root}/{folder}"
-    assert rows(incremental_payments.run_payments_incremental(spark, base)) == rows(
+    assert rows_in(incremental_payments.run_payments_incremental(spark, base)) == rows_in(
         subs.payments(subs.load(spark, base)))
 
 
@@ -82,7 +84,7 @@ def test_ledger_resume_and_replay(spark, data_root):
         incremental_payments.start(spark, landing, f"{work}/ledger", f"{work}/history",
                                    f"{work}/{checkpoint}").awaitTermination()
     ledger = incremental_payments.read_ledger(spark, f"{work}/ledger")
-    assert rows(ledger) == rows(subs.payments(subs.load(spark, base)))
+    assert rows_in(ledger) == rows_in(subs.payments(subs.load(spark, base)))
 
 
 def test_weekly_load_quarantine_and_resume(spark, data_root):
@@ -107,3 +109,23 @@ def test_weekly_load_quarantine_and_resume(spark, data_root):
     with pytest.raises(ValueError):
         weekly_load.start(spark, landing, f"{work}/clean", f"{work}/quarantine", f"{work}/ck2")
     assert os.path.isdir(f"{work}/clean/_spark_metadata")
+
+
+def test_bursts_with_late_rows_and_restarts(spark):
+    work = tempfile.mkdtemp(prefix="bursts-")
+    run = lambda: activity_bursts.start(spark, f"{work}/landing", f"{work}/bursts", f"{work}/checkpoint").awaitTermination()
+    day = lambda d: dt.date(2020, 1, d)
+    arrivals = [[(1, day(1), "deposit", 5), (1, day(8), "purchase", 2), (2, day(8), "refund", 9)],
+                [(1, day(12), "deposit", 1), (1, day(12), "deposit", 1)],
+                [(1, day(5), "deposit", 7), (1, day(4), None, None)]]  # late rows that join two bursts
+    seen = []
+    for rows in arrivals:
+        spark.createDataFrame(rows, SCHEMAS["customer_transactions"]).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        run()
+        run()  # nothing new: nothing changes
+        seen.append([r[1:] for r in rows_in(activity_bursts.read_bursts(spark, f"{work}/bursts")) if r[0] == 1])
+    assert seen == [[(day(1), day(1), 1, 5), (day(8), day(8), 1, -2)],
+                    [(day(1), day(1), 1, 5), (day(8), day(8), 1, -2), (day(12), day(12), 2, 2)],
+                    [(day(1), day(8), 4, 10), (day(12), day(12), 2, 2)]]
+    with pytest.raises(ValueError):
+        activity_bursts.start(spark, f"{work}/landing", f"{work}/bursts", f"{work}/other-checkpoint")
