@@ -44,7 +44,7 @@ MIN_COUNT, MAX_WORDS, TOP = 30, 4, 2000
 #: A phrase gives way to a longer one around it that is at least this often as frequent (in percent).
 COVERED_PERCENT = 80
 SHARDS = 6
-BLOCK_CHARS = 20_000_000
+BLOCK_CHARS = 8_000_000
 #: Places of the candidates' bitmap, as a power of two, and of one row of it.
 PLACE_BITS, ROW_BITS = 27, 15
 #: A-Z to lower case, marks and line ends to a byte that UTF-8 never uses, tabs to spaces.
