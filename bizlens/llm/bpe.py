@@ -32,7 +32,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm.tables import map_arrow, read_corpus
+from bizlens.llm.tables import clear_caches, map_arrow, read_corpus
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: How byte-level vocabularies cut text into words; no merge crosses a cut.
@@ -246,6 +246,9 @@ def vocabulary(spec: str) -> Vocabulary:
     return Vocabulary(spec)
 
 
+clear_caches.append(vocabulary.cache_clear)
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], text: int, chars: int = BLOCK_CHARS) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks of rows with a bounded amount of text (one row at least)."""
     for batch in batches:

@@ -2,7 +2,7 @@
 
 Every input partition is one run of (digest, best row, count).  In each round
 the runs whose numbers share all but their lowest digits merge into one: the
-rows of a digest meet, the row to keep wins and the counts add up.  A text
+rows of a digest meet in sorted order, the row to keep wins and the counts add up.  A text
 that fills a third of the corpus therefore reaches the last round as at most
 `fan_in` rows, however many copies there are.  Runs stay spread over the
 cluster by digest at every level; texts are read once and never shuffled.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from bizlens.llm.tables import ascii_lower, read_corpus, save, split_by_key
 
+FAN_IN = 4  # runs that merge into one in a round
 RUN_BITS = 33  # monotonically_increasing_id() holds the partition number above these bits
 
 
@@ -35,7 +36,7 @@ def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def merge_runs(digests: DataFrame, n_runs: int, keep: str = "largest",
-               fan_in: int = 64) -> DataFrame:
+               fan_in: int = FAN_IN) -> DataFrame:
     """One row per digest: the row to keep and the number of copies.
 
     `n_runs` runs are merged `fan_in` at a time until one is left.

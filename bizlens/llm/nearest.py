@@ -11,10 +11,12 @@ Queries travel to the vectors.  Neighbouring leaves share a block of bounded
 size, and a leaf with many vectors, such as one that holds thousands of copies
 of one vector, fills several.  A query goes once to each block that holds
 leaves it visits, scans those leaves only, and the best of all blocks are merged.
+Where many queries meet at a block, it is copied and each copy takes some of them.
 
 Defined results: vectors that are null, empty, zero or hold null or non-finite
 components take no part, neither do those of another length than most.  A
-query never finds its own row.  Ties go to the smaller identifier.  With fewer
+query never finds its own row.  Rows that repeat an identifier count as one, with
+the smallest of their vectors.  Ties go to the smaller identifier.  With fewer
 than k candidates all are returned.  Other columns are ignored.
 """
 
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.llm.shingles import mix
-from bizlens.llm.tables import group_arrow, map_arrow, read_corpus, save
+from bizlens.llm.tables import group_arrow, map_arrow, read_corpus, save, split_by_key
 
 #: Vectors that the tree is built on, its branches per node and vectors per leaf in the sample.
 SAMPLE, BRANCHES, LEAF = 50_000, 8, 64
@@ -121,6 +123,13 @@ def clean_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame
     return rows.where(F.size("vector") == (length.n if length else 0))
 
 
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """Of rows that repeat an identifier, the smallest vector; rows of other identifiers aren't shuffled."""
+    repeated = save(rows.groupBy("vec_id").count().where("count > 1").select("vec_id"), "repeated-vectors")
+    likely, others = split_by_key(rows, "vec_id", repeated)
+    return others.unionByName(likely.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+
+
 def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
@@ -150,10 +159,10 @@ def _scan(k: int):
 
 
 def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, recall: float = RECALL,
-                       sample: int = SAMPLE, id_col: str = "vec_id",
-                       vector_col: str = "embedding") -> DataFrame:
+                       sample: int = SAMPLE, id_col: str = "vec_id", vector_col: str = "embedding",
+                       queries_per_task: int = BLOCK) -> DataFrame:
     """Search all vectors for the k nearest of each `every`-th: query_id, rank, vec_id, score."""
-    rows = clean_vectors(vectors, id_col, vector_col)
+    rows = one_per_id(clean_vectors(vectors, id_col, vector_col))
     share = min(1.0, sample / max(rows.count(), 1))
     picked = (rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
               .select("vector").toArrow())
@@ -176,6 +185,8 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, recall
     for row in stored.groupBy("leaf").count().collect():
         sizes[row.leaf] = row["count"]
     ends = np.cumsum(sizes)
+    # Each block is copied for so many slices of the queries that every slice is small.
+    slices = 1 + stored.where(F.col("vec_id") % every == 0).count() // queries_per_task
     blocks = context.broadcast(((ends - sizes) // BLOCK, np.maximum(ends - 1, ends - sizes) // BLOCK))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,13 +195,16 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, recall
         for batch in batches:
             ids, leaf = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             block = first[leaf] + mix(ids.view(np.uint64)).view(np.int64) % (last - first + 1)[leaf]
-            yield pa.record_batch([*batch.columns, pa.array(block), pa.nulls(len(batch), pa.list_(pa.int32()))], NAMES)
+            for part in range(slices):
+                yield pa.record_batch([*batch.columns, pa.array(block * slices + part),
+                                       pa.nulls(len(batch), pa.list_(pa.int32()))], NAMES)
+            parts = mix(mix(ids.view(np.uint64))) % np.uint64(slices)
             for k in np.flatnonzero(ids % every == 0):
                 leaves = np.sort(shared.value.search(as_matrix(batch.column(1).slice(k, 1))[0], visits))
                 visited = [(b, leaves[(first[leaves] <= b) & (b <= last[leaves])])
                            for b in np.unique(np.concatenate([np.arange(first[n], last[n] + 1) for n in leaves]))]
                 one = batch.take(pa.array([k] * len(visited)))
-                yield pa.record_batch([*one.columns, pa.array([b for b, _ in visited]),
+                yield pa.record_batch([*one.columns, pa.array([b * slices + int(parts[k]) for b, _ in visited], pa.int64()),
                                        pa.array([n for _, n in visited], pa.list_(pa.int32()))], NAMES)
 
     placed = map_arrow(stored, place, "vec_id long, vector array<double>, leaf int, block long, visited array<int>")

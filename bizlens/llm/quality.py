@@ -2,7 +2,8 @@
 
 Every token has a fixed sparse random index vector.  A token's word vector is
 its own index vector plus the mean of its neighbours' index vectors, gathered
-over the training texts.  A document is the mean of its tokens' vectors; a
+over the training texts: for each of the most frequent tokens by itself, for
+all others together.  A document is the mean of its tokens' vectors; a
 two-layer network turns that into a probability, and one temperature, fitted
 on labelled texts that the network did not see, calibrates it.
 
@@ -17,6 +18,7 @@ labels takes the majority, good on a tie.  Repeated rows get the same score.
 
 from __future__ import annotations
 
+import itertools
 import re
 import zlib
 from collections import Counter
@@ -28,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from bizlens.llm.shingles import mix
 from bizlens.llm.tables import map_arrow, read_corpus, save
 
 #: Labelled documents to train on, tokens with word vectors, their dimensions and hidden units.
@@ -40,12 +43,14 @@ OTHER, AGAIN = "<other>", "<again>"
 BLOCK_WORDS, KEPT_WORDS = 150_000, 200_000
 
 
-def index_vector(token: str, dimensions: int = DIMENSIONS) -> np.ndarray:
-    """Eight entries of +1 or -1 at places that follow from the token alone."""
-    random = np.random.default_rng(zlib.crc32(token.encode()))
-    vector = np.zeros(dimensions, np.float32)
-    vector[random.choice(dimensions, 8, replace=False)] = random.choice([-1, 1], 8)
-    return vector
+def index_vectors(tokens: list[str], dimensions: int = DIMENSIONS) -> np.ndarray:
+    """For each token eight entries of +1 or -1, at places that follow from the token alone."""
+    codes = np.fromiter((zlib.crc32(t.encode()) for t in tokens), np.uint64, len(tokens))
+    draws = mix(codes[:, None] * np.uint64(8) + np.arange(8, dtype=np.uint64))
+    vectors = np.zeros((len(tokens), dimensions), np.float32)
+    signs = np.where(draws >> np.uint64(63), np.float32(1), np.float32(-1))
+    np.add.at(vectors, (np.arange(len(tokens))[:, None], draws % np.uint64(dimensions)), signs)
+    return vectors
 
 
 class Pooler:
@@ -54,17 +59,25 @@ class Pooler:
     def __init__(self, tokens: list[str], vectors: np.ndarray):
         self.row = {t: k for k, t in enumerate(tokens)}
         self.vectors = vectors
+        # Tokens too rare to have learned their neighbours share what such tokens usually stand next to.
+        self.rare = vectors[self.row[OTHER]] - index_vectors([OTHER])[0]
         self.forget()
 
     def forget(self) -> None:
         self.words: dict[str, int] = {}
         self.totals, self.counts = np.zeros((0, self.vectors.shape[1]), np.float32), np.zeros(0)
 
+    def token_vectors(self, tokens: list[str]) -> np.ndarray:
+        rows = np.fromiter((self.row.get(t, -1) for t in tokens), np.int64, len(tokens))
+        vectors = self.vectors[rows]
+        rare = np.flatnonzero(rows < 0)
+        vectors[rare] = self.rare + index_vectors([tokens[k] for k in rare])
+        return vectors
+
     def learn(self, words: list[str]) -> None:
-        other = self.row[OTHER]
-        rows = [[self.row.get(t, other) for t in TOKEN.findall(w)] for w in words]
-        sizes = np.array([len(r) for r in rows])
-        flat = self.vectors[np.fromiter((k for r in rows for k in r), np.int64, sizes.sum())]
+        tokens = [TOKEN.findall(w) for w in words]
+        sizes = np.array([len(t) for t in tokens])
+        flat = self.token_vectors(list(itertools.chain.from_iterable(tokens)))
         self.words.update(zip(words, range(len(self.words), len(self.words) + len(words))))
         self.totals = np.concatenate((self.totals, np.add.reduceat(flat, np.cumsum(sizes) - sizes)))
         self.counts = np.append(self.counts, sizes)
@@ -166,7 +179,7 @@ def word_vectors(texts: DataFrame, vocabulary: int = VOCABULARY) -> tuple[list[s
     frequent = (map_arrow(texts, count, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
                 .orderBy(F.desc("n"), "token").limit(vocabulary).collect())
     tokens = [OTHER, AGAIN, *(r.token for r in frequent if r.token != AGAIN)]
-    own = np.stack([index_vector(t) for t in tokens])
+    own = index_vectors(tokens)
     row = {t: k for k, t in enumerate(tokens)}
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,6 +243,7 @@ def with_scores(docs: DataFrame, text: str, pooler: Pooler, network: Network | N
             pooled = pooler.pool(batch.column(len(others)).to_pylist())
             scores = network.score(pooled) if network else np.full(len(pooled), 0.5)
             yield pa.record_batch([*batch.columns[:len(others)], pa.array(scores)], [*others, "score"])
+        pooler.forget()
 
     rows = docs.select(*others, text)
     schema = StructType([rows.schema[c] for c in others] + [StructField("score", DoubleType())])
@@ -245,9 +259,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS)
 
 def keep_good(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
     """The documents whose text is likelier good than poor, with all their columns."""
-    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    return (with_scores(docs.select(whole, "text"), "text", *train(docs, labels, max_rows))
-            .where("score >= 0.5").select("doc.*"))
+    shared, at = docs.sparkSession.sparkContext.broadcast(train(docs, labels, max_rows)), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pooler, network = shared.value
+        for batch in batches:
+            if network:
+                batch = batch.filter(pa.array(network.score(pooler.pool(batch.column(at).to_pylist())) >= 0.5))
+            yield batch
+        pooler.forget()
+
+    return map_arrow(docs, keep, docs.schema)
 
 
 def run_quality(spark: SparkSession, base_dir: str) -> DataFrame:

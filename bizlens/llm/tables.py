@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 import functools
 import os
 import shutil
@@ -38,12 +40,34 @@ def send_package(application: str, context: SparkContext) -> None:
     context.addPyFile(package_archive())
 
 
+#: Functions that empty the caches of this process, and the kind of task that filled them.
+clear_caches: list[Callable] = []
+_last_kind: list[str | None] = [None]
+
+
+def release_memory() -> None:
+    """Give free memory back to the system: the process of a task waits for later stages."""
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(AttributeError, OSError):  # only the GNU library has this call
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def begin_task(kind: str) -> None:
+    """Forget what tasks of another kind have kept for their successors."""
+    if _last_kind[0] != kind:
+        _last_kind[0] = kind
+        for clear in clear_caches:
+            clear()
+        release_memory()
+
+
 def tidy(function: Callable) -> Callable:
-    """Give Arrow's free memory back after a task: its process waits for later stages."""
+    """A task that starts and ends without memory it doesn't need."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_task(function.__module__)
         yield from function(batches)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return run
 
@@ -59,7 +83,14 @@ def group_arrow(df: DataFrame, key: str, function: Callable, schema: str) -> Dat
     """`applyInArrow` on the groups of one column, for functions of this package."""
     context = df.sparkSession.sparkContext
     send_package(context.applicationId, context)
-    return df.groupBy(key).applyInArrow(function, schema)
+
+    def run(table: pa.Table) -> pa.Table:
+        begin_task(function.__module__)
+        result = function(table)
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return df.groupBy(key).applyInArrow(run, schema)
 
 
 def save(df: DataFrame, label: str) -> DataFrame:

@@ -13,7 +13,8 @@ Defined results: of several calls or results with one identifier the earliest
 counts, ties go to the smaller text.  A call without a result has status
 `unanswered`, a result without a call `orphan`, and calls that need each other
 in a circle, or need one that does, `cyclic` and no level.  A need that names
-no call is an error of the arguments.  Rows without conversation or identifier
+no call is an error of the arguments.  Arguments without canonical JSON are an
+error too and stay in the record as text.  Rows without conversation or identifier
 are left out.  Empty tables give an empty result.
 """
 
@@ -49,7 +50,7 @@ def canonical(value: object) -> str:
 def has_kind(value: object, kind: str) -> bool:
     if kind in ("number", "integer"):
         return (isinstance(value, (int, float)) and not isinstance(value, bool)
-                and (kind == "number" or float(value).is_integer()))
+                and (kind == "number" or isinstance(value, int) or value.is_integer()))
     return isinstance(value, KINDS[kind])
 
 
@@ -80,12 +81,21 @@ def schema_errors(value: object, schema: dict, at: str = "$") -> list[str]:
 
 
 def read_arguments(text: str | None) -> object:
-    """Parsed arguments; ValueError for what is no JSON, NaN and infinity included."""
+    """Parsed arguments; ValueError for what has no canonical JSON.
+
+    That is text which is no JSON, NaN, numbers beyond the largest double, halves of a character
+    pair, and lists or objects nested too deeply.
+    """
 
     def refuse(name: str) -> None:
         raise ValueError(name)
 
-    return json.loads(text or "", parse_constant=refuse)
+    try:
+        value = json.loads(text or "", parse_constant=refuse)
+        canonical(value).encode()
+    except RecursionError as error:
+        raise ValueError("nested too deeply") from error
+    return value
 
 
 def call_levels(calls: DataFrame) -> DataFrame:

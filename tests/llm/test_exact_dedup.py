@@ -41,6 +41,14 @@ def test_any_fan_in_gives_the_same_groups(make_docs):
     assert {r[2] for r in merged[0]} == set(range(193, 200))
 
 
+def test_a_few_partitions_merge_in_several_rounds(make_docs, capsys):
+    docs = make_docs(*[(k, f"text {k % 3}") for k in range(90)]).repartition(9)
+    merge_runs(_digests(docs, "doc_id", "text"), 9).explain()
+    plan = capsys.readouterr().out.split("Final Plan")[0]
+    # 9 runs become 3, then 1: each round sorts and exchanges once.
+    assert plan.count("Exchange hashpartitioning(run") == 2 and plan.count("Sort [run") >= 2
+
+
 def test_kept_documents_have_all_columns(make_docs, odd_docs):
     kept = drop_exact_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns

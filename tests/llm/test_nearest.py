@@ -36,6 +36,20 @@ def test_recall_and_scores(spark):
     assert [i for _, i in (found[3100][k] for k in range(1, 11))] == [5, *range(3000, 3009)]
 
 
+def test_repeated_rows_take_one_rank(spark):
+    vectors = [(k, [float(k), 1.0]) for k in range(40)]
+    found = nearest_neighbours(table(spark, vectors + vectors[:5] + [(0, [9.0, 1.0])])).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(k, k) for k in range(1, 11)]
+
+
+def test_slices_of_queries_change_nothing(spark):
+    random = np.random.default_rng(2)
+    vectors = table(spark, [(k, v.tolist()) for k, v in enumerate(random.normal(size=(600, 4)))])
+    whole, sliced = (sorted(map(tuple, nearest_neighbours(vectors, every=10, queries_per_task=n).collect()))
+                     for n in (1000, 7))
+    assert whole == sliced and len(whole) == 600
+
+
 def test_odd_vectors(spark):
     good = [(0, [1.0, 0.0]), (7, [0.0, 2.0]), (8, [1.0, 0.0]), (9, [1.0, 0.0])]
     odd = [(100, None), (200, []), (1, [0.0, 0.0]), (2, [None, 1.0]), (3, [float("nan"), 1.0]),

@@ -2,7 +2,9 @@
 
 import random
 
-from bizlens.llm.quality import keep_good, score_quality
+import numpy as np
+
+from bizlens.llm.quality import OTHER, Pooler, index_vectors, keep_good, score_quality
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -32,6 +34,14 @@ def test_held_out_accuracy(spark, make_docs):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in found if r.predicted}
 
 
+def test_every_token_has_a_vector_of_its_own():
+    vectors = index_vectors(["rare", "rarer", OTHER, "known"])
+    pooler = Pooler([OTHER, "known"], vectors[2:])
+    rare, rarer, known = pooler.token_vectors(["rare", "rarer", "known"])
+    assert (rare == vectors[0]).all() and (rarer == vectors[1]).all() and (known == vectors[3]).all()
+    assert (rare != rarer).any() and np.abs(vectors).sum(1).max() <= 8
+
+
 def test_odd_tables(spark, make_docs, odd_docs):
     no_labels = spark.createDataFrame([], LABELS)
     assert {r.score for r in score_quality(odd_docs, no_labels).collect()} == {0.5}

@@ -1,5 +1,7 @@
 """Tool calls made up for the test: links, order, validation and canonical JSON."""
 
+import json
+
 import pytest
 
 from bizlens.llm.tool_calls import canonical, link_tool_calls, schema_errors
@@ -36,6 +38,20 @@ def test_records_and_errors(linked):
     assert linked[3, "s"].errors == linked[3, "t"].errors == ["$: not JSON"]
 
 
+@pytest.mark.parametrize("text", ['{"a": 1e999}', '{"a": "\\ud800"}', "[" * 5000 + "]" * 5000, '{"a": NaN}',
+                                  '{"a": ' + "9" * 5000 + "}"])
+def test_arguments_without_canonical_json_cost_no_record(spark, text):
+    calls = spark.createDataFrame([(1, 1, "x", "add", text, ""), (1, 2, "y", "add", '{"a": 1}', "")], CALLS)
+    rows = {r.call_id: r for r in link_tool_calls(calls, spark.createDataFrame([], RESULTS), TOOLS).collect()}
+    assert rows["x"].errors == ["$: not JSON"] and json.loads(rows["x"].record)["arguments"] == text
+    assert rows["y"].errors == []
+
+
+def test_very_long_whole_numbers():
+    value = int("9" * 400)
+    assert schema_errors({"a": 1, "b": value}, TOOLS["add"]) == [] and canonical(value) == str(value)
+
+
 def test_schemas():
     assert schema_errors({"b": 1}, TOOLS["add"]) == ["$.a: missing", "$.b: too small"]
     assert schema_errors({"a": True}, TOOLS["add"]) == ["$.a: not number"]
