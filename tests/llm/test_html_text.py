@@ -34,7 +34,10 @@ def test_names_of_outer_containers_drop_no_text():
     for body in ("<body class='has-sidebar'><p>text", "<body class='custom-header-image'><article class='share'>text",
                  "<body><a>Skip</a><div class='sidebar-wrap'><main id='nav-target'>text</main></div>",
                  "<div class='page no-comments'><p>text</p><div class='left-sidebar'>links</div></div>",
-                 "<div class='sidebar-layout'><nav>Home</nav><p>text</p><footer>us</footer></div>"):
+                 "<div class='sidebar-layout'><nav>Home</nav><p>text</p><footer>us</footer></div>",
+                 "<div class='sidebar-wrap'><article>text</article></div><p>x</p>",
+                 "<article>text</article><div class='sidebar'><article>teaser</article></div>",
+                 "<p>text</p><div id='comments'><article>first!</article></div>"):
         assert extract(f"<html>{body}", None) == "text"
 
 
@@ -48,3 +51,19 @@ def test_template_finds_the_slot_without_an_article(spark):
     want = [TEXT.replace("One", f"One {k}") for k in range(6)]
     assert found == [(k, t, len(t)) for k, t in enumerate(want)] + [(10, "", 0), (11, "alone", 5), (11, "alone", 5)]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_content_tells_the_slot_of_pages_without_names(spark):
+    """Ten made-up pages of bare divisions: site name, advert, article with a notice, contact."""
+    page = ("<body><div><h1>Site</h1></div><div>Buy {k} now</div><div><h1>Title {k}</h1><div><p>{text}</p></div>"
+            "<div>Read our terms</div><ul><li>same</li></ul></div><div>Write to us</div></body>")
+    texts = [f"Story {k} " * 20 for k in range(9)] + [""]
+    rows = [(k, "http://a.com/", page.format(k=k, text=text)) for k, text in enumerate(texts)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text.split("\n\n") for r in found} == {
+        k: list(filter(None, [f"Title {k}", text.strip(), "same"])) for k, text in enumerate(texts)}
+
+
+def test_an_empty_article_has_no_text():
+    assert extract("<div class='ad'>Buy</div><article></article><div>more</div>", None) == ""
+    assert extract("<body><div>Buy</div><div></div></body>", "/body/div[2]") == ""
