@@ -14,8 +14,10 @@ shingles in the other.  Three steps use that, and none loses a link:
 3. Around a hub each set lengthens its prefix by its estimated number of
    candidates.  Two sets with prefixes longer by l and m must share
    min(l, m) + 1 of those shingles before their whole sets are compared.
-   Large circles are split into tiles, and a tile returns one link per set and
-   not every similar pair.
+   In a large circle all sets are first compared with the hub.  Those similar to
+   it are one group already; only the others are compared with every set of the
+   circle, in tiles of bounded size.  A tile returns one link per set and not
+   every similar pair.
 
 Equal sets are one node throughout, so exact copies cost nothing here.
 
@@ -31,8 +33,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -42,8 +45,12 @@ from bizlens.llm.shingles import mix, shingle_sets
 from bizlens.llm.tables import group_arrow, map_arrow, read_corpus, save, split_by_key
 
 WIDTH, PERCENT = 5, 80
-#: Sets of one circle that a task compares with as many others at once.
-TILE = 2048
+#: Sets of one circle that a task compares with as many others at once, and the most shingles of them.
+TILE, TILE_SHINGLES = 2048, 2_000_000
+#: Text whose shingles meet in one group when they are counted.
+BUCKET_BYTES = 64 << 20
+#: How many shingles of a block only one text has, by the text's number.
+SINGLE = np.dtype([("owner", np.uint16), ("n", np.uint32)])
 #: Owner of a shingle that several texts of a block have.
 MANY = 0xFFFF
 
@@ -76,11 +83,12 @@ def _scatter(width: int, buckets: int):
                 bucket = (shingles >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
                 cuts = np.searchsorted(bucket, np.arange(buckets + 1))
                 short, home = shingles.astype(np.uint32), number % buckets
+                used = np.union1d(np.flatnonzero(np.diff(cuts)), home).tolist()
                 yield pa.record_batch([
-                    pa.array(range(buckets), pa.int32()), pa.array([number] * buckets, pa.int64()),
-                    pa.array([short[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                    pa.array([owners[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                    pa.array([about.tobytes() if k == home else None for k in range(buckets)], pa.binary()),
+                    pa.array(used, pa.int32()), pa.array([number] * len(used), pa.int64()),
+                    pa.array([short[cuts[k]:cuts[k + 1]].tobytes() for k in used], pa.binary()),
+                    pa.array([owners[cuts[k]:cuts[k + 1]].tobytes() for k in used], pa.binary()),
+                    pa.array([about.tobytes() if k == home else None for k in used], pa.binary()),
                 ], ["bucket", "block", "shingles", "owners", "about"])
                 number += 1
 
@@ -98,9 +106,11 @@ def _find_single(table: pa.Table) -> pa.Table:
     single = np.zeros(len(ordered), bool)
     single[order] = new & np.append(new[1:], True)[:len(new)]
     single &= owners != MANY
-    ends = np.cumsum(sizes)
-    counts = [np.bincount(owners[a:b][single[a:b]]).astype(np.uint32).tobytes()
-              for a, b in zip(ends - sizes, ends)]
+    counts = []
+    for end, size in zip(np.cumsum(sizes), sizes):
+        per_text = np.bincount(owners[end - size:end][single[end - size:end]])
+        texts = np.flatnonzero(per_text)
+        counts.append(np.rec.fromarrays([texts, per_text[texts]], SINGLE).tobytes())
     return pa.table({"block": table["block"], "counts": pa.array(counts, pa.binary()), "about": table["about"]})
 
 
@@ -110,14 +120,15 @@ def _add_up(table: pa.Table) -> pa.Table:
     ids, valid, sizes, keys = np.frombuffer(about, np.int64).reshape(4, -1)
     single = np.zeros(len(ids), np.int64)
     for counts in table["counts"].to_pylist():
-        part = np.frombuffer(counts, np.uint32)
-        single[:len(part)] += part
+        part = np.frombuffer(counts, SINGLE)
+        single[part["owner"]] += part["n"]
     return pa.table({"doc_id": pa.array(ids, mask=valid == 0), "n_shingles": sizes, "node": keys, "single": single})
 
 
 def describe_sets(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Per document: doc_id, n_shingles, node (key of its set), single (shingles found nowhere else)."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     parts = map_arrow(docs, _scatter(width, buckets),
                       "bucket int, block long, shingles binary, owners binary, about binary")
     counts = group_arrow(parts, "bucket", _find_single, "block long, counts binary, about binary")
@@ -150,9 +161,11 @@ def order_sets(sets: DataFrame) -> DataFrame:
 
 
 def _compare(percent: int):
-    """Links (a, b) that connect all similar sets of each tile."""
+    """Links (a, b) that connect all similar sets of each tile; those near the hub are connected already."""
 
     def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("near", "descending")])
+        n_near = pc.sum(table["near"]).as_py()
         node, n = table["node"].to_numpy(), table["n"].to_numpy()
         lists = table["shingles"].combine_chunks()
         sizes = np.diff(lists.offsets.to_numpy()).astype(np.int64)
@@ -174,8 +187,9 @@ def _compare(percent: int):
         begin = np.cumsum(lengths) - lengths
         owner = owner[order]
         group = np.arange(len(n))  # the smallest row linked so far
+        group[:n_near] = 0
         mark = np.zeros(len(occurs), bool)
-        for k in range(len(n)):
+        for k in range(n_near, len(n)):
             mine = flat[starts[k]:starts[k] + sizes[k]]
             head = mine[:prefix[k]]
             met = np.bincount(gather(owner, begin[head], lengths[head]), minlength=k + 1)[:k]
@@ -202,19 +216,53 @@ def link_sets(ordered: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (a, b) that connect all sets with a Jaccard similarity of `percent` or more."""
     need = F.ceil(F.col("n") * percent / 100)
     prefix = F.greatest(F.size("shingles") - need + 1, F.lit(0)).cast("int")
-    entries = ordered.select("node", F.explode(F.slice("shingles", F.lit(1), prefix)).alias("shingle"))
+    entries = ordered.select("node", F.size("shingles").alias("size"),
+                             F.explode(F.slice("shingles", F.lit(1), prefix)).alias("shingle"))
     hubs = entries.groupBy("shingle").agg(F.min("node").alias("hub"), F.count("*").alias("sets")).where("sets > 1")
-    circles = save(entries.join(hubs, "shingle").select("hub", "node").distinct(), "circles")
-    sizes = circles.groupBy("hub").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    tiles = (circles.join(sizes, "hub").withColumn("part", part)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("node", "parts", F.xxhash64("hub", F.least("part", "other"), F.greatest("part", "other")).alias("tile")))
-    # Small circles share a group of about TILE sets; each tile of a large one is a group of its own.
-    groups = max(1, circles.count() // TILE)
-    task = F.when(F.col("parts") > 1, F.col("tile")).otherwise(F.pmod("tile", F.lit(groups)))
-    rows = tiles.withColumn("task", task).drop("parts").join(ordered, "node")
-    return group_arrow(rows, "task", _compare(percent), "a long, b long")
+    circles = save(entries.join(hubs, "shingle").select("hub", "node", "size").distinct(), "circles")
+    large = save(circles.groupBy("hub").agg(_tiles().alias("parts")).where("parts > 1"), "large-circles")
+    near = save(_near_hubs(circles.join(large, "hub"), ordered, percent), "hub-links")
+    # Small circles share groups of about TILE sets; each tile of a large one is a group of its own.
+    total = circles.agg(_tiles()).first()[0] or 1
+    small = circles.join(large, "hub", "left_anti").select(
+        "node", F.lit(0).alias("near"), F.xxhash64("hub").alias("tile"), F.pmod(F.xxhash64("hub"), F.lit(total)).alias("task"))
+    rows = small.unionByName(_tile_circles(near)).join(ordered, "node")
+    links = group_arrow(rows, "task", _compare(percent), "a long, b long")
+    return links.unionByName(near.where("near = 1 AND node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+
+
+def _tiles(which: str = "true") -> Column:
+    """Number of tiles that the rows of a group fill, of those that meet a condition."""
+    size = F.when(F.expr(which), F.col("size"))
+    return F.greatest(F.ceil(F.count(size) / TILE), F.ceil(F.sum(size) / TILE_SHINGLES)).cast("int")
+
+
+def _near_hubs(circles: DataFrame, ordered: DataFrame, percent: int) -> DataFrame:
+    """circles: hub, node, size, parts.  Replace parts by near: 1 if the node is similar to its hub, else 0.
+
+    The hub's set is copied for each part of its circle, so no task holds a whole circle.
+    """
+    hubs = circles.select("hub", "parts").distinct().select(
+        "hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(
+        ordered.select(F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("shingles").alias("hub_shingles")), "hub")
+    sets = circles.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).join(ordered, "node")
+    both = F.size(F.array_intersect("shingles", "hub_shingles"))
+    near = (F.col("hub") == F.col("node")) | (100 * both >= percent * (F.col("n") + F.col("hub_n") - both))
+    return sets.join(hubs, ["hub", "part"]).select("hub", "node", "size", near.cast("int").alias("near"))
+
+
+def _tile_circles(circles: DataFrame) -> DataFrame:
+    """circles: hub, node, size, near.  Rows (node, near, tile, task) in which each set that is not
+    near its hub meets every other set of the circle."""
+    parts = circles.groupBy("hub").agg(_tiles("near = 0").alias("far_parts"), _tiles("near = 1").alias("near_parts"))
+    own = F.when(F.col("near") == 1, F.col("near_parts")).otherwise(F.col("far_parts"))
+    rows = circles.join(parts.where("far_parts > 0"), "hub").withColumn("part", F.pmod(F.xxhash64("node"), own).cast("int"))
+    upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    among = F.transform(upto("far_parts"), lambda k: F.xxhash64("hub", F.lit(0), F.least("part", k), F.greatest("part", k)))
+    across = F.transform(upto("near_parts"), lambda k: F.xxhash64("hub", F.lit(1), F.col("part"), k))
+    met = F.transform(upto("far_parts"), lambda k: F.xxhash64("hub", F.lit(1), k, F.col("part")))
+    met = F.when(F.col("near") == 1, met).otherwise(F.concat(among, across))
+    return rows.select("node", "near", F.explode(met).alias("tile")).withColumn("task", F.col("tile"))
 
 
 def find_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,

@@ -48,18 +48,33 @@ def test_equals_all_pairs(make_docs, monkeypatch, tile):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == by_all_pairs(texts)
 
 
-def test_large_groups_are_compared_in_bounded_parts(spark, monkeypatch):
-    largest = []
+@pytest.fixture
+def compared(monkeypatch):
+    """Sizes of the groups in which sets are compared, each time it happens."""
+    sizes = []
 
     def group(rows, key, *others):
-        largest.append(rows.groupBy(key).count().agg({"count": "max"}).first()[0])
+        sizes.append([r["count"] for r in rows.groupBy(key).count().collect()])
         return group_arrow(rows, key, *others)
 
     monkeypatch.setattr(shingle_join, "TILE", 16)
     monkeypatch.setattr(shingle_join, "group_arrow", group)
+    return sizes
+
+
+def test_a_circle_around_its_hub_is_compared_once(spark, compared):
     sets = spark.range(600).selectExpr("id AS node", "10L AS n", "sequence(1L, 9L) AS shingles")
     assert link_sets(sets).select("a").distinct().count() == 599
-    assert largest[0] <= 5 * 16
+    assert compared == [[]]
+
+
+def test_large_groups_are_compared_in_bounded_parts(spark, compared):
+    # All sets share their first two shingles; each has seven more of one of four kinds, the hub's or another.
+    sets = spark.range(600).selectExpr("id AS node", "10L AS n", "id % 4 AS kind").selectExpr(
+        "node", "n", "concat(array(1L, 2L), sequence(100 * kind + 10, 100 * kind + 16)) AS shingles")
+    components = connected_components(link_sets(sets)).collect()
+    assert {r.node: r.component for r in components} == {k: k % 4 for k in range(600)}
+    assert 0 < max(compared[0]) <= 5 * 16
 
 
 def test_odd_rows(make_docs, odd_docs):
