@@ -29,6 +29,8 @@ RULES = (
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
+#: Labels under which countries register domains, as in example.co.uk.
+SHARED_LABELS = ("ac", "co", "com", "edu", "gob", "gov", "govt", "mil", "ne", "net", "or", "org", "sch")
 #: Labelled pages that the weakest and the strongest prior are worth.
 PRIOR_PAGES = (2.0, 10_000.0)
 
@@ -71,6 +73,12 @@ def _shrink(groups: DataFrame, key: str, parents: DataFrame, parent: str | None)
         pages.alias("pages"))
 
 
+def last_labels(n: int) -> Column:
+    """The last n labels of `host`, where a country's suffix such as co.uk counts as one."""
+    shared = F.col("host").rlike(rf"(?:^|\.)(?:{'|'.join(SHARED_LABELS)})\.[a-z]{{2}}$")
+    return F.when(shared, F.substring_index("host", ".", -n - 1)).otherwise(F.substring_index("host", ".", -n))
+
+
 def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Posterior of each host's share of bad pages: host, share, pages (its weight).
 
@@ -79,8 +87,7 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
     seen = (outcomes.select("host", "n", "bad")
             .unionByName(hosts.select("host", F.lit(0).alias("n"), F.lit(0).alias("bad")))
             .groupBy("host").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-            .withColumn("domain", F.substring_index("host", ".", -2))
-            .withColumn("suffix", F.substring_index("host", ".", -1)))
+            .withColumn("domain", last_labels(2)).withColumn("suffix", last_labels(1)))
     seen = save(seen, "host-outcomes")
     add_up = lambda df, *keys: df.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     domains = add_up(seen, "domain", "suffix")

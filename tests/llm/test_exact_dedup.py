@@ -1,6 +1,7 @@
 """Exact deduplication against groups worked out by hand and in plain Python."""
 
 import hashlib
+import random
 import string
 
 from bizlens.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, merge_runs, _digests
@@ -20,6 +21,18 @@ def test_groups_keep_the_largest_id(make_docs):
     assert found[1].text_sha256 == hashlib.sha256(b"same").hexdigest()
 
 
+def test_equals_plain_grouping(make_docs):
+    pick = random.Random(6)
+    texts = {k: pick.choice([None, "", *"aAbBÉé", "a ", f"own {k}"]) for k in range(400)}
+    groups = {}
+    for k, text in texts.items():
+        groups.setdefault((text or "").translate(LOWER), []).append(k)
+    found = find_exact_duplicates(make_docs(*texts.items()).repartition(7)).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept, r.text_sha256) for r in found) == sorted(
+        (k, max(ids), len(ids), k == max(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items() for k in ids)
+
+
 def test_odd_rows(odd_docs):
     found = find_exact_duplicates(odd_docs).collect()
     assert len(found) == odd_docs.count()

@@ -1,6 +1,7 @@
 """Tool calls made up for the test: links, order, validation and canonical JSON."""
 
 import json
+import random
 
 import pytest
 
@@ -38,6 +39,25 @@ def test_records_and_errors(linked):
     assert linked[3, "s"].errors == linked[3, "t"].errors == ["$: not JSON"]
 
 
+def test_random_calls_equal_a_plain_walk(spark):
+    pick, calls, answered, needs = random.Random(8), [], set(), {}
+    for key in [(conv, k) for conv in range(30) for k in range(12)]:
+        needs[key] = pick.sample(range(14), pick.choice([0, 0, 1, 1, 2]))  # there are no calls 12 and 13
+        arguments = json.dumps({"a": [f"$result:{n}" for n in needs[key]]})
+        calls.append((*key, str(key[1]), "any", arguments, ""))
+        if pick.random() < 0.7:
+            answered.add(key)
+    results = [(conv, k, str(k), "done") for conv, k in answered]
+    levels = {}
+    while placed := {(c, k): 1 + max((levels[c, n] for n in own if n < 12), default=-1) for (c, k), own in needs.items()
+                     if (c, k) not in levels and all((c, n) in levels for n in own if n < 12)}:
+        levels |= placed
+    found = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), {"any": {}})
+    assert {(r.conv_id, int(r.call_id)): (r.level, r.status, len(r.errors)) for r in found.collect()} == {
+        key: (levels.get(key), "cyclic" if key not in levels else "linked" if key in answered else "unanswered",
+              sum(n > 11 for n in own)) for key, own in needs.items()}
+
+
 @pytest.mark.parametrize("text", ['{"a": 1e999}', '{"a": "\\ud800"}', "[" * 5000 + "]" * 5000, '{"a": NaN}',
                                   '{"a": ' + "9" * 5000 + "}"])
 def test_arguments_without_canonical_json_cost_no_record(spark, text):
