@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import day_of_week_sunday0, week_of_year
@@ -28,6 +28,7 @@ from bizlens.sources import read_table, write_table
 DATE_FORMAT = "d/M/yy"  # day-first week dates such as 15/6/20, years 20YY
 CHANGE_YEAR = 2020
 CHANGE_DATE = "2020-06-15"
+UNUSUAL_SCORE = 3.5             # typical distances from which a week's sales stand out
 ROLLUP = ("region", "platform", "age_band")
 WEEKS_4 = ((21, 24), (25, 28))     # before, after: four weeks each side of the change
 WEEKS_12 = ((13, 24), (25, 36))    # before, after: twelve weeks each side
@@ -176,6 +177,28 @@ def impact_by_dimension(clean: DataFrame, weeks=WEEKS_12, year: int = CHANGE_YEA
 
 # ---------------------------------------------------------------- jobs
 
+def unusual_weeks(clean: DataFrame, days: int = 28, limit: float = UNUSUAL_SCORE) -> DataFrame:
+    """Weeks in which a region's sales on a platform stand out from those up to four weeks before and after.
+
+    Usual sales are the median of these other weeks.  The score is the distance from it over the typical
+    distance of the region and platform (its median, scaled to a standard deviation); weeks beyond `limit`
+    are reported.  A week without any figures counts as 0, one with fewer than three others isn't judged.
+    """
+    pair = ["region", "platform"]
+    weekly = (clean.filter(F.col("week_date").isNotNull()).groupBy(*pair, F.unix_date("week_date").alias("_day"))
+                   .agg(F.coalesce(F.sum("sales"), F.lit(0)).cast("long").alias("sales")))
+    # One row per week from here on, so a window holds a few dozen rows a year.
+    near = Window.partitionBy(*pair).orderBy("_day").rangeBetween(-days, days)
+    others = F.filter(F.collect_list(F.struct("_day", "sales")).over(near), lambda w: w["_day"] != F.col("_day"))
+    judged = weekly.withColumn("_near", F.array_sort(F.transform(others, lambda w: w["sales"]))).filter(F.size("_near") >= 3)
+    usual = F.expr("(_near[(size(_near) - 1) div 2] + _near[size(_near) div 2]) / 2D")
+    judged = judged.withColumn("usual_sales", usual).withColumn("_off", F.col("sales") - F.col("usual_sales"))
+    typical = F.median(F.abs("_off")).over(Window.partitionBy(*pair)) * 1.4826
+    scored = judged.select(*pair, F.date_from_unix_date("_day").alias("week_date"), "sales", "usual_sales",
+                           F.try_divide("_off", typical).alias("score"))
+    return scored.filter(F.abs("score") > limit)
+
+
 def weekly_trend(clean: DataFrame) -> DataFrame:
     """Per region, platform and week: sales, the same pair's sales 7 days earlier
     (NULL when that week is absent), the change and its percentage.
@@ -257,6 +280,10 @@ def impact_controlled(clean: DataFrame, change: str = CHANGE_DATE, after_days: i
                          F.try_divide(100 * effect, F.col("expected_sales")).alias("effect_pct"), "weekly_error")
 
 
+def run_unusual_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return unusual_weeks(_clean(spark, base_dir))
+
+
 def run_sales_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the table of yearly totals at every level and return it."""
     return write_table(sales_rollup(_clean(spark, base_dir)), f"{new_run_dir(spark, 'mart')}/sales_rollup")

@@ -233,3 +233,73 @@ def test_percentiles_of_merged_sketches(spark, base, table):
             places = [k for k, value in enumerate(own, 1) if value == row[name]]
             wanted = math.ceil(share * len(own))
             assert min(abs(k - wanted) for k in places) <= max(1, 0.01 * len(own))
+
+
+def test_doubled_baskets(spark, base, table):
+    orders = defaultdict(Counter)
+    for line in map(tuple, delivery.run_clean_lines(spark, base).collect()):
+        orders[line[0]][line[1:]] += 1
+    doubled = {k: own for k, own in orders.items()
+               if k is not None and len(own) > 1 and not any(n % 2 for n in own.values())}
+    rows = {r.order_id: r for r in delivery.run_doubled_baskets(spark, base).collect()}
+    assert {k: (r.different_lines, r.line_count) for k, r in rows.items()} == {
+        k: (len(own), own.total()) for k, own in doubled.items()}
+
+
+def test_surplus_of_a_doubled_basket(spark):
+    line = lambda order, pizza, extras: (order, 1, pizza, None, extras, dt.datetime(2020, 1, 1))
+    twice, once = [line(1, 1, None), line(1, 2, "4")], [line(2, 1, None), line(2, 1, None), line(2, 2, None)]
+    lines = spark.createDataFrame(twice * 2 + once + [line(3, 1, None)] * 2, "order_id long, customer_id long, "
+                                  "pizza_id int, exclusions string, extras string, order_time timestamp_ntz")
+    prices = delivery.revenue(spark.createDataFrame(twice, lines.schema), spark.createDataFrame(
+        [(1, 1, None, None, None, None, None)], "order_id long, runner_id long, pickup_time timestamp_ntz, "
+        "distance decimal(18,2), duration int, cancellation string, rating int"),
+        spark.createDataFrame([(1, "a"), (2, "b")], "pizza_id int, pizza_name string")).first()[0]
+    assert found(delivery.doubled_baskets(lines)) == [(1, 2, 4, prices)]
+
+
+def test_dish_suggestions(spark, base, table):
+    menu = {product: name for product, name, _ in table("diner_menu")}
+    had = defaultdict(set)
+    for customer, _, product in table("diner_sales"):
+        if customer is not None and product in menu:
+            had[customer].add(product)
+    diners = {p: {c for c, own in had.items() if p in own} for p in menu}
+    like = lambda a, b: len(diners[a] & diners[b]) / math.sqrt(len(diners[a]) * len(diners[b]))
+    likeness = {(a, b): like(a, b) for a in menu for b in menu if a != b and diners[a] & diners[b]}
+    expected = {}
+    for customer, own in had.items():
+        scores = {p: sum(likeness.get((q, p), 0) for q in own) / len(own) for p in menu.keys() - own}
+        best = sorted((-round(s, 10), p) for p, s in scores.items() if s)[:3]
+        expected |= {(customer, k + 1): (p, menu[p], -s) for k, (s, p) in enumerate(best)}
+    rows = loyalty.run_dish_suggestions(spark, base).collect()
+    assert {(r.customer_id, r.rank): (r.product_id, r.product_name, round(r.score, 10)) for r in rows} == expected
+
+
+def test_unusual_weeks(spark, base):
+    """With a low limit, so that ordinary tables have such weeks."""
+    weeks = defaultdict(Counter)
+    for r in mart.run_clean_sales(spark, base).collect():
+        if r.week_date is not None:
+            weeks[r.region, r.platform][r.week_date] += r.sales or 0
+    expected = []
+    for pair, own in weeks.items():
+        judged = {}
+        for day, value in own.items():
+            near = [v for d, v in own.items() if d != day and abs((d - day).days) <= 28]
+            if len(near) >= 3:
+                judged[day] = (value, float(np.median(near)))
+        typical = 1.4826 * np.median([abs(v - usual) for v, usual in judged.values()]) if judged else 0
+        expected += [(*pair, day, v, usual, pytest.approx((v - usual) / typical)) for day, (v, usual) in judged.items()
+                     if typical and abs(v - usual) / typical > 1.2]
+    assert expected and mart.run_unusual_weeks(spark, base).columns[-1] == "score"
+    reported = mart.unusual_weeks(mart.run_clean_sales(spark, base), limit=1.2)
+    assert found(reported) == sorted(expected, key=lambda row: repr(row[:3]))
+
+
+def test_a_failed_feed_stands_out(spark):
+    """Made-up weeks: steady sales with one week of nothing."""
+    monday = dt.date(2020, 1, 6)
+    rows = [("ASIA", "Retail", monday + 7 * k * DAY, 0 if k == 9 else 1000 + k % 3) for k in range(20)]
+    clean = spark.createDataFrame(rows, "region string, platform string, week_date date, sales long")
+    assert [r.week_date for r in mart.unusual_weeks(clean).collect()] == [monday + 63 * DAY]
