@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from bizlens.operators.timeseries import daily_totals, signed_amount, with_running_balance
 from bizlens.session import new_run_dir
 from bizlens.sources.tables import table_path
-from bizlens.streaming.sources import table_stream
+from bizlens.streaming.sources import stateful_session, table_stream
 
 DAY_SCHEMA = "customer_id long, txn_date date, amt long, n long"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def summarize(days: DataFrame) -> DataFrame:
@@ -36,9 +35,7 @@ def summarize(days: DataFrame) -> DataFrame:
 def start(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
           max_files_per_trigger: int | None = None):
     """Start (or resume) the job; it stops once the files now present are processed."""
-    session = spark.newSession()  # the state store is chosen for this job alone
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    txns = table_stream(session, source, "customer_transactions", max_files_per_trigger)
+    txns = table_stream(stateful_session(spark), source, "customer_transactions", max_files_per_trigger)
     days = daily_totals(txns, "customer_id", "txn_date",
                         signed_amount(F.col("txn_type"), F.col("txn_amount")))
 

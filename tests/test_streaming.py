@@ -77,16 +77,35 @@ def test_ledger_resume_and_replay(spark, data_root):
     staged = _split_into_files(spark, base, "subscriptions", 3, landing)
     for i, folder in enumerate(staged):
         _arrive(spark, folder, landing, i)
-        incremental_payments.start(spark, landing, f"{work}/ledger", f"{work}/history",
+        incremental_payments.start(spark, landing, f"{work}/ledger",
                                    f"{work}/ck", max_files_per_trigger=1).awaitTermination()
     # Neither a second pass nor a new checkpoint changes anything.
     for checkpoint in ("ck", "ck2"):
-        incremental_payments.start(spark, landing, f"{work}/ledger", f"{work}/history",
+        incremental_payments.start(spark, landing, f"{work}/ledger",
                                    f"{work}/{checkpoint}").awaitTermination()
     ledger = incremental_payments.read_ledger(spark, f"{work}/ledger")
     assert rows_in(ledger) == rows_in(subs.payments(subs.load(spark, base)))
 
 
+def test_ledger_batch_writes_only_its_customers(spark):
+    work = tempfile.mkdtemp(prefix="ledger-")
+    day = lambda m, d: dt.date(2020, m, d)
+    arrivals = [[(1, 0, day(11, 1)), (1, 1, day(11, 8)), (2, 1, day(12, 1))],
+                [(2, 4, day(12, 1)), (2, 4, day(12, 1))],   # cancelled on the first day: nothing to pay
+                [(2, 2, day(12, 20))]]
+    versions = []
+    for rows in arrivals:
+        (spark.createDataFrame(rows, SCHEMAS["subscriptions"]).coalesce(1)
+         .write.mode("append").parquet(f"{work}/landing"))
+        incremental_payments.start(spark, f"{work}/landing", f"{work}/ledger", f"{work}/ck").awaitTermination()
+        written = spark.read.parquet(f"{work}/ledger").groupBy("customer_id").agg(F.max("changes"))
+        versions.append(dict(rows_in(written)))
+    assert versions == [{1: 2, 2: 1}, {1: 2, 2: 2}, {1: 2, 2: 3}]
+    assert spark.read.parquet(f"{work}/ledger").where("customer_id = 1").count() == 2  # written once, by the first batch
+    paid = [(r[0], r[1], r[3]) for r in rows_in(incremental_payments.read_ledger(spark, f"{work}/ledger"))]
+    assert paid == [(1, 1, day(11, 8)), (1, 1, day(12, 8)), (2, 2, day(12, 20))]
+
+
 def test_weekly_load_quarantine_and_resume(spark, data_root):
     base = f"{data_root}/odd"
     work = tempfile.mkdtemp(prefix="load-")
