@@ -473,3 +473,21 @@ def test_extended_catalog(spark):
     catalog, bridge = delivery.extend_catalog(recipes, toppings, "Both")
     assert rows_of(catalog, "pizza_id", "pizza_name") == [(1, "Plain"), (4, "Bare"), (5, "Both")]
     assert rows_of(bridge, "pizza_id", "topping_id") == [(1, 2), (5, 2), (5, 3)]
+
+
+def test_days_without_or_with_several_assignments(spark):
+    nodes = frame(spark, "customer_nodes", [
+        (1, 3, 1, D("2020-01-05"), D("2020-01-09")), (1, 3, 1, D("2020-01-05"), D("2020-01-09")),  # repeated
+        (1, 3, 2, D("2020-01-10"), D("2020-01-20")), (1, 4, 2, D("2020-01-15"), D("2020-01-31")),
+        (1, 3, 5, D("2020-02-05"), D("2020-02-01")),                                               # ends too early
+        (1, 3, 5, D("2020-02-10"), D("9999-12-31")), (1, 3, 4, D("2020-03-01"), None),
+        (2, 1, 1, D("2020-01-01"), D("2020-01-31")), (3, 1, 1, D("2020-01-01"), D("2020-01-31"))])
+    txns = frame(spark, "customer_transactions", [
+        (1, D(day), "deposit", 10) for day in ("2020-01-02", "2020-01-15", "2020-01-15", "2020-02-09", "2020-04-01")
+    ] + [(3, D("2020-02-20"), "purchase", None), (4, D("2020-02-02"), None, 1)])
+    found = bank.assignment_problems(txns, nodes)
+    none, several = "no assignment", "several assignments"
+    assert rows_of(found, "customer_id", "start_date", "end_date", "issue", "txn_count") == [
+        (1, D("2020-01-02"), D("2020-01-04"), none, 1), (1, D("2020-01-15"), D("2020-01-20"), several, 2),
+        (1, D("2020-02-01"), D("2020-02-09"), none, 1), (1, D("2020-03-01"), None, several, 1),
+        (3, D("2020-02-01"), D("2020-02-20"), none, 1), (4, D("2020-02-02"), D("2020-02-02"), none, 1)]

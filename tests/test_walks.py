@@ -303,3 +303,30 @@ def test_a_failed_feed_stands_out(spark):
     rows = [("ASIA", "Retail", monday + 7 * k * DAY, 0 if k == 9 else 1000 + k % 3) for k in range(20)]
     clean = spark.createDataFrame(rows, "region string, platform string, week_date date, sales long")
     assert [r.week_date for r in mart.unusual_weeks(clean).collect()] == [monday + 63 * DAY]
+
+
+def test_assignment_problems(spark, base, table):
+    spans, txns = defaultdict(set), defaultdict(Counter)
+    for customer, region, node, start, end in table("customer_nodes"):
+        spans[customer].add((region, node, start, end or dt.date.max))
+    for customer, day, *_ in table("customer_transactions"):
+        txns[customer][day] += 1
+    ends = [end for own in spans.values() for *_, end in own if end < dt.date(9999, 12, 31)]
+    horizon = max([*ends, *(day for own in txns.values() for day in own)]) + DAY  # from here on nothing changes
+    names = {0: "no assignment", 1: None}
+    expected = []
+    for customer in spans.keys() | txns.keys():
+        own = spans[customer]
+        first = min([*txns[customer], *(start for _, _, start, end in own if start <= end)], default=horizon)
+        days = [first + i * DAY for i in range((horizon - first).days + 1)]
+        issue = lambda day: names.get(sum(start <= day <= end for _, _, start, end in own), "several assignments")
+        for name, spell in itertools.groupby(days, issue):
+            spell = list(spell)
+            moved = [day for day in spell if txns[customer][day]]
+            end = spell[-1]
+            if end == horizon:
+                end = moved[-1] if name == "no assignment" and moved else None
+            if name and (end or name == "several assignments"):
+                expected.append((customer, name, spell[0], end, sum(txns[customer][day] for day in moved)))
+    assert expected
+    assert found(bank.run_assignment_problems(spark, base)) == sorted(expected, key=repr)
