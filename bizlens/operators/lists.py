@@ -28,6 +28,18 @@ def listed_names(rows: DataFrame, col: str, catalog: DataFrame, name: str,
     return known.groupBy(col).agg(ordered[value].alias(name))
 
 
+def with_listed_names(rows: DataFrame, col: str, spread: str, catalog: DataFrame, name: str) -> DataFrame:
+    """Add array `name` to every row: the names of its packed list in `col`, NULL if it has none.
+
+    Rows pass by a table of the distinct lists and are never sorted, however many share a list.
+    Rows without a list would all meet in one task, so each looks up a text made of its `spread`
+    column instead, which is no list of ids and finds nothing.
+    """
+    names = listed_names(rows, col, catalog, name).withColumnRenamed(col, "_list").hint("shuffle_hash")
+    wanted = F.coalesce(F.col(col), F.concat(F.lit("none "), F.col(spread).cast("string")))
+    return rows.join(names, wanted == F.col("_list"), "left").drop("_list")
+
+
 def sorted_text(items: Column, sep: str = ", ") -> Column:
     """Join struct(name, text) items ordered by name ignoring case, then exact name."""
     keyed = F.transform(items, lambda s: F.struct(F.lower(s["name"]).alias("k1"),

@@ -4,6 +4,7 @@ All rows here are made up for the tests.
 """
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -20,6 +21,18 @@ def frame(spark, table, rows):
     return spark.createDataFrame(rows, SCHEMAS[table])
 
 
+@pytest.fixture
+def shuffled(spark):
+    """Plans as for large tables: nothing is broadcast, and tasks stay as first planned."""
+    wanted = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 def rows_of(df, *cols):
     rows = [tuple(r[c] for c in cols) for r in df.collect()]
     return sorted(rows, key=lambda row: tuple((v is not None, v if v is not None else 0)
@@ -136,6 +149,16 @@ def test_a_catalog_may_be_large(spark, pizzas):
     assert labels == [("Meaty",), ("Meaty - Extra t10001, t3",), ("Veg - Exclude t4, t3",)]
 
 
+def test_lines_without_lists_are_spread_over_tasks(spark, pizzas, shuffled):
+    lines = frame(spark, "customer_orders", [_line(order, 1) for order in range(2000)] + [_line(2000, 1, "1", "2")])
+    recipes, toppings = pizzas
+    labels = delivery.line_labels(lines, F.broadcast(recipes), toppings)
+    tasks = Counter(row["task"] for row in labels.withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() == 2001 and max(tasks.values()) < 1000
+    assert rows_of(labels.filter("order_id >= 1999"), "description") == [
+        ("Meaty",), ("Meaty - Exclude Meat - Extra Mat",)]
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_lines_without_extras_cost_no_extra(spark, pizzas, ansi):
     recipes, _ = pizzas
