@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bizlens.functions.dates import monthly_chain
 from bizlens.plans import bank, delivery, loyalty, mart, subs
 from bizlens.sources.schemas import SCHEMAS
+from tests.test_plans import plan_text
 
 D = dt.date.fromisoformat
 
@@ -420,6 +421,14 @@ def test_region_activity(spark):
                      (D("2020-02-01"), 3, 1, 0, 0)]
 
 
+def test_region_activity_sorts_no_days(spark, shuffled):
+    txns = frame(spark, "customer_transactions", [_txn(1, "2020-01-05", "deposit", 10)])
+    nodes = frame(spark, "customer_nodes", [(1, 2, 1, D("2020-01-01"), None), (1, 3, 1, D("2020-01-02"), None)])
+    activity = bank.region_activity(txns, nodes)
+    assert "Sort" not in plan_text(activity)
+    assert rows_of(activity, "region_id", "customers", "deposits") == [(3, 1, 10)]
+
+
 def test_overdraft_spells(spark):
     txns = frame(spark, "customer_transactions", [
         _txn(1, "2020-01-01", "purchase", 5), _txn(1, "2020-01-03", "purchase", 2), _txn(1, "2020-01-10", "deposit", 7),
