@@ -4,6 +4,7 @@ All rows here are made up for the tests.
 """
 
 import datetime as dt
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -271,6 +272,18 @@ def test_ledger_rules(spark):
     assert subs.payments(log).filter(F.col("customer_id") == 2).count() == 0
 
 
+def test_monthly_revenue_counts_returning_customers_once_and_sorts_no_payments(spark, shuffled):
+    log = frame(spark, "subscriptions", [
+        (1, 1, D("2020-11-02")), (1, 2, D("2020-11-10")), (1, 1, D("2020-11-20")), (1, 4, D("2020-12-25")),
+        (2, 1, D("2020-11-30")), (2, 4, D("2020-12-01"))])
+    report = subs.monthly_revenue(subs.payments(log))
+    assert rows_of(report, "month", "plan_id", "payments", "customers", "list_amount", "credits") == [
+        (D("2020-11-01"), 1, 3, 2, Decimal("29.70"), 0), (D("2020-11-01"), 2, 1, 1, Decimal("19.90"), Decimal("9.90")),
+        (D("2020-12-01"), 1, 1, 1, Decimal("9.90"), 0)]
+    sorts = re.findall(r"\) Sort.*\nInput.*\nArguments: (.*)", plan_text(report))
+    assert sorts and not any("payment_date" in keys for keys in sorts)
+
+
 def test_downgrade_year_and_annual_buckets(spark):
     log = frame(spark, "subscriptions", [
         (1, 2, D("2020-12-01")), (1, 1, D("2021-01-05")),
